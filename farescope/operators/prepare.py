@@ -39,13 +39,20 @@ def journey_features(df: DataFrame, key: str = "fare_id",
     )
 
 
-def prepare_fares(curated: DataFrame) -> DataFrame:
+def prepare_fares(curated: DataFrame, extra: dict | None = None) -> DataFrame:
     """Prepared rows of a curated fare table (one row per fare_id).
 
     Copies of a journey under other fare_ids stay; only unpriced rows go.
+    ``extra`` maps names to further Column expressions over the curated
+    columns to carry along (for example the whole duration in minutes).
     """
     priced = curated.where(F.col("Price").isNotNull() & ~F.isnan("Price"))
-    return journey_features(priced).select(*PREPARED_COLUMNS)
+    extra = extra or {}
+    if extra:
+        priced = priced.select("*", *[c.alias(f"_extra_{n}") for n, c in extra.items()])
+    prepared = journey_features(priced, keep=("Airline", "Source", "Destination",
+                                              *[f"_extra_{n}" for n in extra]))
+    return prepared.select(*PREPARED_COLUMNS, *[F.col(f"_extra_{n}").alias(n) for n in extra])
 
 
 def request_features(fare_requests: DataFrame) -> DataFrame:
