@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -163,7 +164,8 @@ def fare_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
     grid point over those rows.
     """
     train, _ = _split(model_rows(spark, data_dir))
-    folded = train.withColumn("fold", ff.hash_bucket("fare_id", CV_SALT, CV_FOLDS))
+    folded = (train.withColumn("fold", ff.hash_bucket("fare_id", CV_SALT, CV_FOLDS))
+              .persist(StorageLevel.MEMORY_AND_DISK))
     base = fm.ModelSettings()
     results = {point: [] for point in CV_GRID}
     for fold in range(CV_FOLDS):
@@ -182,6 +184,7 @@ def fare_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
         finally:
             encoded_fit.unpersist()
             encoded_out.unpersist()
+    folded.unpersist()
     rows = [(reg, l1, float(sum(v) / len(v))) for (reg, l1), v in results.items()]
     best = min(rows, key=lambda r: r[2])
     return spark.createDataFrame([(r[0], r[1], r[2], r == best) for r in rows],
