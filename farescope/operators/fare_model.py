@@ -45,9 +45,12 @@ LABEL = "Price"
 SPLIT_SALT = "42"
 TRAIN_PERCENT = 80
 
-# Solver settings: iterate until the objective's optimum is reached.
-MAX_ITER = 1000
-TOL = 1e-10
+# Solver settings. The indicators of a column nearly add up to the
+# intercept (the dropped level is the rarest), so the elastic-net solver
+# needs many cheap iterations to reach the optimum; they run on the driver
+# over the feature Gram matrix, not over the data.
+MAX_ITER = 50_000
+TOL = 1e-15
 # The normal-equation solver handles up to this many features.
 MAX_FEATURES = 4096
 
@@ -126,9 +129,17 @@ def fare_model_pipeline(settings: ModelSettings = ModelSettings(),
     return Pipeline(stages=[indexer, encoder, assembler, scaler, regression])
 
 
-def fit_fare_model(train: DataFrame, settings: ModelSettings = ModelSettings()) -> PipelineModel:
-    """Fit all stages on the training rows only."""
+def fit_fare_model(train: DataFrame, settings: ModelSettings = ModelSettings(),
+                   persist: bool = True) -> PipelineModel:
+    """Fit all stages on the training rows only.
+
+    The stages make several passes over the training rows, so they are
+    persisted for the fit unless the caller already keeps them (``persist``
+    False).
+    """
     cols = ["fare_id", LABEL, *CATEGORY_COLUMNS, *settings.numeric]
+    if not persist:
+        return fare_model_pipeline(settings).fit(train.select(*dict.fromkeys(cols)))
     train = train.select(*dict.fromkeys(cols)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return fare_model_pipeline(settings).fit(train)
@@ -187,7 +198,8 @@ def evaluate(predictions: DataFrame, label: str = LABEL) -> DataFrame:
 
 def scorecard(train: DataFrame, test: DataFrame, model: PipelineModel) -> DataFrame:
     """(n_train, n_test, rmse, r2) of a model over its test rows."""
-    n_train = train.count()
+    regression = model.stages[-1]
+    n_train = (regression.summary.numInstances if regression.hasSummary else train.count())
     return (evaluate(predict(model, test))
             .select(F.lit(n_train).cast("bigint").alias("n_train"),
                     F.col("n").alias("n_test"), "rmse", "r2"))

@@ -47,12 +47,16 @@ def _model_dir(spark: SparkSession, data_dir: str, name: str = "fare_model") ->
 def train_and_save(spark: SparkSession, data_dir: str, corrected: bool = False,
                    name: str = "fare_model") -> tuple[PipelineModel, DataFrame]:
     """Fit on the training rows, save the model, write and return its scorecard."""
-    train, test = _split(model_rows(spark, data_dir, corrected))
-    model = fm.fit_fare_model(train)
-    fm.check_width(model)
-    out = _model_dir(spark, data_dir, name)
-    model.write().overwrite().save(os.path.join(out, "model"))
-    card = storage.write_and_reload(fm.scorecard(train, test, model), os.path.join(out, "scorecard"))
+    rows = model_rows(spark, data_dir, corrected).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = _split(rows)
+        model = fm.fit_fare_model(train, persist=False)
+        fm.check_width(model)
+        out = _model_dir(spark, data_dir, name)
+        model.write().overwrite().save(os.path.join(out, "model"))
+        card = storage.write_and_reload(fm.scorecard(train, test, model), os.path.join(out, "scorecard"))
+    finally:
+        rows.unpersist()
     return model, card
 
 

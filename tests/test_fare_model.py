@@ -20,27 +20,44 @@ from farescope.plans import model_jobs
 
 
 def elastic_net_optimum(x: np.ndarray, y: np.ndarray, lam: float, alpha: float,
-                        sweeps: int = 20000, tol: float = 1e-13):
+                        start: np.ndarray | None = None, rounds: int = 100):
+    """Exact optimum by an active-set method on the standardised problem.
+
+    For a guessed set of non-zero weights and their signs, the optimality
+    conditions are a linear system; the guess is corrected (weights whose
+    sign flips leave, zero weights whose gradient exceeds the L1 level join)
+    until the conditions hold everywhere, which identifies the unique optimum.
+    """
+    n = len(y)
     mean_x, sd_x = x.mean(axis=0), x.std(axis=0)
     mean_y, sd_y = y.mean(), y.std()
     live = sd_x > 0
     z = (x[:, live] - mean_x[live]) / sd_x[live]
-    r = y - mean_y
-    u = np.zeros(z.shape[1])
-    n = len(y)
+    gram = z.T @ z / n
+    corr = z.T @ (y - mean_y) / n
     l1, l2 = lam * alpha, lam * (1 - alpha) / sd_y
-    for _ in range(sweeps):
-        biggest = 0.0
-        for j in range(z.shape[1]):
-            zj = z[:, j]
-            rho = zj @ r / n + u[j]
-            new = np.sign(rho) * max(abs(rho) - l1, 0.0) / (1.0 + l2)
-            if new != u[j]:
-                r -= zj * (new - u[j])
-                biggest = max(biggest, abs(new - u[j]))
-                u[j] = new
-        if biggest < tol * max(1.0, np.abs(u).max()):
+    p = z.shape[1]
+    if start is None:
+        u = np.zeros(p)
+    else:
+        u = start[live] * sd_x[live]
+    active = np.abs(u) > 0
+    signs = np.sign(u)
+    for _ in range(rounds):
+        u = np.zeros(p)
+        if active.any():
+            idx = np.where(active)[0]
+            system = gram[np.ix_(idx, idx)] + l2 * np.eye(len(idx))
+            u[idx] = np.linalg.solve(system, corr[idx] - l1 * signs[idx])
+        grad = gram @ u + l2 * u - corr
+        flipped = active & (np.sign(u) != signs)
+        entering = ~active & (np.abs(grad) > l1 * (1 + 1e-9))
+        if not flipped.any() and not entering.any():
             break
+        active = (active & ~flipped) | entering
+        signs = np.where(entering, -np.sign(grad), np.where(active, signs, 0.0))
+    else:
+        raise AssertionError("active set did not settle")
     w = np.zeros(x.shape[1])
     w[live] = u / sd_x[live]
     return mean_y - mean_x @ w, w
@@ -57,8 +74,9 @@ def test_one_feature_closed_form(spark):
     assert w[0] == pytest.approx(1242.153793, rel=1e-8)
 
 
-def test_fit_reaches_optimum(spark, data_root):
-    data_dir = os.path.join(data_root, "sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_fit_reaches_optimum(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
     rows = model_jobs.model_rows(spark, data_dir)
     train = rows.where("is_train")
     model = fm.fit_fare_model(train)
@@ -66,9 +84,9 @@ def test_fit_reaches_optimum(spark, data_root):
     pdf = arrays.select("scaled", "Price").toPandas()
     x = np.array(pdf["scaled"].tolist())
     y = pdf["Price"].to_numpy()
-    b, w = elastic_net_optimum(x, y, 0.01, 0.8)
     reg = model.stages[-1]
     got = np.array(reg.coefficients.toArray())
+    b, w = elastic_net_optimum(x, y, 0.01, 0.8, start=got)
     tol = 0.01 * y.std()
     assert abs(reg.intercept - b) <= max(0.01 * abs(b), tol)
     assert np.all(np.abs(got - w) <= np.maximum(0.01 * np.abs(w), tol))
