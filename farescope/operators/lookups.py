@@ -80,3 +80,31 @@ def unmatched_category_values(fare_rows: DataFrame, fare_requests: DataFrame,
                      .select(F.lit(column).alias("column"), "raw_value", "n_fares", "n_requests"))
         out = unmatched if out is None else out.unionByName(unmatched)
     return out
+
+
+def carrier_spend_normalized(prepared: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Fares and spending per carrier once airline spellings are mapped to
+    the carrier list; spellings that match no carrier form the NULL group."""
+    per_spelling = prepared.groupBy(F.col("Airline").alias("raw_value")).agg(
+        F.count("*").alias("n"), F.sum("Price").alias("spend"))
+    names = _names(carriers, "carrier_id", "carrier_name")
+    mapped = (per_spelling.withColumn("norm", normal_form_col("raw_value"))
+              .join(F.broadcast(names), "norm", "left"))
+    return (mapped.groupBy("carrier_id")
+            .agg(F.count("raw_value").alias("n_spellings"),
+                 F.sum("n").alias("n_flights"), F.sum("spend").alias("total_spend"))
+            .join(F.broadcast(carriers.select("carrier_id", "carrier_name")), "carrier_id", "left")
+            .select("carrier_id", "carrier_name", "n_spellings", "n_flights", "total_spend"))
+
+
+def destination_counts_normalized(prepared: DataFrame, cities: DataFrame) -> DataFrame:
+    """Priced fares per destination city once spellings and aliases are
+    mapped to the city list; unmatched spellings form the NULL group."""
+    per_spelling = prepared.groupBy(F.col("Destination").alias("raw_value")).agg(F.count("*").alias("n"))
+    names = _names(cities, "city_id", "city_name")
+    mapped = (per_spelling.withColumn("norm", normal_form_col("raw_value"))
+              .join(F.broadcast(names), "norm", "left"))
+    return (mapped.groupBy("city_id")
+            .agg(F.count("raw_value").alias("n_spellings"), F.sum("n").alias("n_flights"))
+            .join(F.broadcast(cities.select("city_id", "city_name")), "city_id", "left")
+            .select("city_id", "city_name", "n_spellings", "n_flights"))

@@ -281,3 +281,13 @@ before AS (SELECT CAST(month({JOURNEY_DATE_SQL}) AS INTEGER) AS month, sum(Price
 after AS (SELECT month, sum(Price) AS total_spend FROM prepared GROUP BY month)
 SELECT a.month, a.total_spend, a.total_spend - coalesce(b.total, 0) AS delta
 FROM after a LEFT JOIN before b ON a.month IS NOT DISTINCT FROM b.month""")
+
+
+def carrier_spend_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.carrier_spend_normalized(prepared_fares(spark, data_dir),
+                                            read_table(spark, data_dir, "carriers"))
+
+
+def destination_counts_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.destination_counts_normalized(prepared_fares(spark, data_dir),
+                                                 read_table(spark, data_dir, "cities"))
