@@ -239,8 +239,7 @@ def approx_route_price_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_distinct_routes_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
-    deduped = deduped_fares(spark, data_dir)
-    with_route = _prepare(deduped).join(deduped.select("fare_id", "Route"), "fare_id")
+    with_route = _prepare(deduped_fares(spark, data_dir), extra={"Route": F.col("Route")})
     return approx.approx_distinct_routes_per_airline(with_route)
 
 
