@@ -37,6 +37,16 @@ def journey_date(text: Column | str) -> Column:
     return F.when(t.rlike(JOURNEY_DATE_SHAPE), F.try_to_date(t, JOURNEY_DATE_FORMAT))
 
 
+def journey_month(date: Column | str) -> Column:
+    """Month of the journey, 1 to 12 (NULL for a NULL date)."""
+    return F.month(_col(date))
+
+
+def journey_year(date: Column | str) -> Column:
+    """Calendar year of the journey (NULL for a NULL date)."""
+    return F.year(_col(date))
+
+
 def journey_weekday(date: Column | str) -> Column:
     """Day of week, Sunday = 1 to Saturday = 7 (NULL for a NULL date)."""
     return F.dayofweek(_col(date))

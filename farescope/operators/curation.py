@@ -52,6 +52,17 @@ def failure_reasons(df: DataFrame) -> Column:
     return F.array_compact(F.array(*[F.when(checks[r], F.lit(r)) for r in VALIDATION_REASONS]))
 
 
+def checked_fare_rows(fare_rows: DataFrame) -> DataFrame:
+    """Every distinct landed row with its failure reasons and its outcome,
+    'quarantine' or 'validated'; writing this once partitioned by outcome
+    fills both tables in one pass."""
+    checked = (fare_rows
+               .withColumn("reasons", failure_reasons(fare_rows))
+               .dropDuplicates(["fare_id", "delivery_id"]))
+    return checked.withColumn(
+        "outcome", F.when(F.size("reasons") > 0, F.lit("quarantine")).otherwise(F.lit("validated")))
+
+
 def validate_fare_rows(fare_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split landed rows into (validated, quarantine).
 

@@ -187,13 +187,31 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return model.transform(rows)
 
 
-def evaluate(predictions: DataFrame, label: str = LABEL) -> DataFrame:
-    """One row (n, rmse, r2) in one aggregation; undefined metrics are NULL."""
-    err = F.col(label) - F.col("prediction")
-    return predictions.agg(
-        F.count("*").alias("n"),
-        F.sqrt(F.avg(err * err)).alias("rmse"),
-        (F.lit(1.0) - F.try_divide(F.avg(err * err), F.var_pop(label))).alias("r2"))
+def rmse(label: str = LABEL, prediction: str = "prediction") -> Column:
+    """Root mean squared error, as an aggregate expression."""
+    err = F.col(label) - F.col(prediction)
+    return F.sqrt(F.avg(err * err))
+
+
+def r_squared(label: str = LABEL, prediction: str = "prediction") -> Column:
+    """1 - SSE / SST with SST about the mean label; NULL when undefined
+    (no rows, or a constant label)."""
+    err = F.col(label) - F.col(prediction)
+    return F.lit(1.0) - F.try_divide(F.avg(err * err), F.var_pop(label))
+
+
+def evaluate(predictions: DataFrame, label: str = LABEL, digits: int | None = None) -> DataFrame:
+    """One row (n, rmse, r2) in one aggregation over the scored rows.
+
+    Figures keep full precision unless ``digits`` asks for rounding (the
+    page shows two decimals).
+    """
+    metrics = predictions.agg(F.count("*").alias("n"), rmse(label).alias("rmse"),
+                              r_squared(label).alias("r2"))
+    if digits is not None:
+        metrics = metrics.select("n", F.bround("rmse", digits).alias("rmse"),
+                                 F.bround("r2", digits).alias("r2"))
+    return metrics
 
 
 def scorecard(train: DataFrame, test: DataFrame, model: PipelineModel) -> DataFrame:

@@ -29,8 +29,8 @@ def journey_features(df: DataFrame, key: str = "fare_id",
         key, *keep,
         *(["Price"] if "Price" in df.columns and "Price" not in keep else []),
         jd.alias("journey_date"),
-        F.month(jd).alias("month"),
-        F.year(jd).alias("year"),
+        ff.journey_month(jd).alias("month"),
+        ff.journey_year(jd).alias("year"),
         weekday.alias("weekday"),
         ff.weekend_flag(weekday).alias("is_weekend"),
         ff.departure_hour("Dep_Time").alias("dep_hour"),
@@ -39,6 +39,13 @@ def journey_features(df: DataFrame, key: str = "fare_id",
     )
 
 
+def drop_unpriced(df: DataFrame) -> DataFrame:
+    """Rows with a price: NULL and NaN go; zero, negative and huge stay.
+
+    Written as an explicit predicate so the NULL test reaches the scan."""
+    return df.where(F.col("Price").isNotNull() & ~F.isnan("Price"))
+
+
 def prepare_fares(curated: DataFrame, extra: dict | None = None) -> DataFrame:
     """Prepared rows of a curated fare table (one row per fare_id).
 
@@ -46,7 +53,7 @@ def prepare_fares(curated: DataFrame, extra: dict | None = None) -> DataFrame:
     ``extra`` maps names to further Column expressions over the curated
     columns to carry along (for example the whole duration in minutes).
     """
-    priced = curated.where(F.col("Price").isNotNull() & ~F.isnan("Price"))
+    priced = drop_unpriced(curated)
     extra = extra or {}
     if extra:
         priced = priced.select("*", *[c.alias(f"_extra_{n}") for n, c in extra.items()])

@@ -4,8 +4,8 @@
 dashboard needs, writing each kept table under ``output_dir``:
 
 1. ``deduped``     - one copy of every fare (first receipt);
-2. ``validated`` / ``quarantine`` - landed rows that pass the checks, and
-   the failing rows with their reasons;
+2. ``checked``     - every landed row once, in ``outcome=validated`` or
+   ``outcome=quarantine`` (failing rows, with their reasons);
 3. ``prepared``    - the prepared fare table (priced rows with features);
 4. ``model``       - the fare model, fitted on the training side only;
 5. ``series``      - the three chart series plus the two model figures,
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from farescope.operators import curation, summaries
 from farescope.operators import fare_model as fm
 from farescope.operators.prepare import prepare_fares
+from farescope.plans.fare_jobs import write_checked_fares
 from farescope.sources import storage
 from farescope.sources.tables import read_table
 
@@ -35,9 +36,7 @@ def refresh_fare_dashboard_to(spark: SparkSession, input_dir: str, output_dir: s
         return os.path.join(output_dir, name)
 
     fare_rows = read_table(spark, input_dir, "fare_rows")
-    validated, quarantine = curation.validate_fare_rows(fare_rows)
-    quarantine.write.mode("overwrite").parquet(out("quarantine"))
-    validated.write.mode("overwrite").parquet(out("validated"))
+    write_checked_fares(spark, fare_rows, out("checked"))
 
     deduped = storage.write_and_reload(curation.dedupe_fare_deliveries(fare_rows), out("deduped"))
     prepared = storage.write_and_reload(

@@ -43,11 +43,19 @@ def dedupe_fare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_and_reload(deduped_fares(spark, data_dir), path)
 
 
+def write_checked_fares(spark: SparkSession, fare_rows: DataFrame, path: str) -> DataFrame:
+    """Write every landed row once, partitioned into ``outcome=validated``
+    and ``outcome=quarantine``; return the quarantine (ids and reasons)."""
+    curation.checked_fare_rows(fare_rows).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    return (spark.read.parquet(path).where(F.col("outcome") == "quarantine")
+            .select("fare_id", "delivery_id", "source_file", "sheet_row", "reasons"))
+
+
 def validate_fare_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the validated and quarantine tables; return the quarantine."""
-    validated, quarantine = curation.validate_fare_rows(read_table(spark, data_dir, "fare_rows"))
-    validated.write.mode("overwrite").parquet(storage.job_dir(spark, "validated_fares", data_dir))
-    return storage.write_and_reload(quarantine, storage.job_dir(spark, "quarantine", data_dir))
+    """Route every landed row to the validated or the quarantine table in one
+    pass; return the quarantine."""
+    return write_checked_fares(spark, read_table(spark, data_dir, "fare_rows"),
+                               storage.job_dir(spark, "checked_fares", data_dir))
 
 
 def apply_fare_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
