@@ -6,7 +6,8 @@
 * Heavy hitters use a Misra-Gries summary per partition, so each task keeps
   at most ``capacity`` counters whatever the data; partition summaries are
   then added up, which keeps the error bound of one summary over all rows.
-* Sampling estimates scale a Bernoulli sample back up.
+* Sampling estimates scale a hash-decided sample of fares back up; the
+  sample is taken before deduplication, so only sampled rows are shuffled.
 """
 
 from __future__ import annotations
@@ -84,10 +85,23 @@ def approx_destination_heavy_hitters(prepared: DataFrame, min_share: float = 0.0
             .select(F.when(~F.col("is_null"), F.col("value")).alias("Destination"), "est_share"))
 
 
-def sampled_monthly_spend_estimate(prepared: DataFrame, fraction: float = 0.1,
-                                   seed: int = 42) -> DataFrame:
-    """Monthly rows and spending estimated from a Bernoulli sample."""
-    return (prepared.sample(withReplacement=False, fraction=fraction, seed=seed)
-            .groupBy("month")
+def fare_sample(rows: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
+    """Keep each fare with probability ``fraction``, decided by a seeded hash
+    of its fare_id.
+
+    Every copy of a fare gets the same decision, so the sample can be taken
+    at the scan, before deduplication: the filter is on the deduplication
+    key, Spark pushes it below the first-copy window, and only the sampled
+    rows are shuffled.
+    """
+    buckets = 1_000_000
+    kept = F.pmod(F.xxhash64(F.lit(seed), F.col("fare_id")), F.lit(buckets)) < int(fraction * buckets)
+    return rows.where(kept)
+
+
+def sampled_monthly_spend_estimate(prepared: DataFrame, fraction: float = 0.1) -> DataFrame:
+    """Monthly rows and spending estimated from a sample of ``fraction`` of
+    the fares (see :func:`fare_sample`), scaled back up."""
+    return (prepared.groupBy("month")
             .agg((F.count("*") / fraction).alias("est_rows"),
                  (F.sum("Price") / fraction).alias("est_spend")))

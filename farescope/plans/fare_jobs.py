@@ -256,7 +256,8 @@ def approx_destination_heavy_hitters(spark: SparkSession, data_dir: str) -> Data
 
 
 def sampled_monthly_spend_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.sampled_monthly_spend_estimate(prepared_fares(spark, data_dir))
+    sampled = approx.fare_sample(read_table(spark, data_dir, "fare_rows"), fraction=0.1)
+    return approx.sampled_monthly_spend_estimate(_prepare(curation.dedupe_fare_deliveries(sampled)))
 
 
 # -- category lookups --------------------------------------------------------
