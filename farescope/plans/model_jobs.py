@@ -8,6 +8,7 @@ instead of fitting again (fitting first only when no saved model exists).
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
@@ -25,6 +26,7 @@ from farescope.sources.tables import CATEGORY_COLUMNS, read_table
 
 CV_SALT = "7"
 CV_FOLDS = 3
+CV_PARALLELISM = 4
 CV_GRID = [(reg, l1) for reg in (0.001, 0.01, 0.1, 1.0) for l1 in (0.0, 0.5, 0.8)]
 
 
@@ -179,12 +181,19 @@ def fare_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame
         features = Pipeline(stages=stages).fit(fit_rows)
         encoded_fit = features.transform(fit_rows).select("scaled_features", "Price").persist()
         encoded_out = features.transform(held_out).select("scaled_features", "Price").persist()
+        def held_out_rmse(point: tuple[float, float]) -> float:
+            reg, l1 = point
+            lr = LinearRegression(featuresCol="scaled_features", labelCol="Price", regParam=reg,
+                                  elasticNetParam=l1, maxIter=base.max_iter, tol=base.tol)
+            scored = lr.fit(encoded_fit).transform(encoded_out)
+            return fm.evaluate(scored).first()["rmse"]
+
         try:
-            for reg, l1 in CV_GRID:
-                lr = LinearRegression(featuresCol="scaled_features", labelCol="Price", regParam=reg,
-                                      elasticNetParam=l1, maxIter=base.max_iter, tol=base.tol)
-                scored = lr.fit(encoded_fit).transform(encoded_out)
-                results[(reg, l1)].append(fm.evaluate(scored).first()["rmse"])
+            # Grid points are independent: their jobs and driver-side solves
+            # run side by side.
+            with ThreadPoolExecutor(max_workers=CV_PARALLELISM) as pool:
+                for point, value in zip(CV_GRID, pool.map(held_out_rmse, CV_GRID)):
+                    results[point].append(value)
         finally:
             encoded_fit.unpersist()
             encoded_out.unpersist()

@@ -145,3 +145,26 @@ def test_requests_null_rules(spark, data_root):
     for r in feats:
         priceable = r["journey_date"] is not None and all(r[c] in vocab[c] for c in vocab)
         assert (scored[r["request_id"]] is not None) == priceable
+
+
+def test_cross_validation_grid(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    rows = model_jobs.fare_model_cross_validation(spark, data_dir).collect()
+    assert sorted((r["reg"], r["l1_ratio"]) for r in rows) == sorted(model_jobs.CV_GRID)
+    best = [r for r in rows if r["is_best"]]
+    assert len(best) == 1
+    assert best[0]["mean_rmse"] == min(r["mean_rmse"] for r in rows)
+    assert all(r["mean_rmse"] > 0 for r in rows)
+
+
+def test_scorecard_metrics_match_definitions(spark, data_root):
+    data_dir = os.path.join(data_root, "sf0.001")
+    card = model_jobs.fare_model_scorecard(spark, data_dir).first()
+    scored = model_jobs.predict_test_fares(spark, data_dir).toPandas()
+    err = scored["Price"] - scored["prediction"]
+    assert card["n_test"] == len(scored)
+    assert card["rmse"] == pytest.approx(float(np.sqrt((err ** 2).mean())), rel=1e-9)
+    sst = ((scored["Price"] - scored["Price"].mean()) ** 2).sum()
+    assert card["r2"] == pytest.approx(float(1 - (err ** 2).sum() / sst), rel=1e-9)
+    rows = model_jobs.model_rows(spark, data_dir)
+    assert card["n_train"] == rows.where("is_train").count()
