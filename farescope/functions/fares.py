@@ -61,7 +61,7 @@ def departure_hour(text: Column | str) -> Column:
     """The first two characters of the departure time as an integer, else 0.
 
     No range check is made: '99:00' gives 99, while '9:30', 'noon' and NULL
-    give 0, which inflates hour 0 as the dashboard has always shown it.
+    give 0, which inflates hour 0 on the peak-hours chart.
     """
     return F.coalesce(F.substring(_col(text), 1, 2).try_cast("int"), F.lit(0))
 
@@ -93,7 +93,7 @@ def stop_count(text: Column | str) -> Column:
 
     Exactly 'non-stop' is 0; otherwise the first of the digits 1, 2, 3, 4 the
     text contains, tried in that order; otherwise 0 (NULL included). So
-    '21 stops' counts as 1 and '5 stops' as 0, as the original rule did.
+    '21 stops' counts as 1 and '5 stops' as 0.
     """
     c = _col(text)
     return (F.when(c == "non-stop", 0)

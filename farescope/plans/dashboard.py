@@ -8,8 +8,10 @@ dashboard needs, writing each kept table under ``output_dir``:
    ``outcome=quarantine`` (failing rows, with their reasons);
 3. ``prepared``    - the prepared fare table (priced rows with features);
 4. ``model``       - the fare model, fitted on the training side only;
-5. ``series``      - the three chart series plus the two model figures,
-   replacing the previous run.
+5. ``series``      - the three chart series plus the two model figures.
+
+Each table gets a new version per run (see ``farescope.sources.storage``);
+the newest version of ``series`` replaces the previous run's for readers.
 
 Written tables are read back before the next step, so later steps start
 from short lineages and a lost executor recomputes from storage.
@@ -26,6 +28,7 @@ from farescope.operators import curation, summaries
 from farescope.operators import fare_model as fm
 from farescope.operators.prepare import prepare_fares
 from farescope.plans.fare_jobs import write_checked_fares
+from farescope.plans.model_jobs import save_model
 from farescope.sources import storage
 from farescope.sources.tables import read_table
 
@@ -46,7 +49,7 @@ def refresh_fare_dashboard_to(spark: SparkSession, input_dir: str, output_dir: s
     train, test = rows.where(F.col("is_train")), rows.where(~F.col("is_train"))
     model = fm.fit_fare_model(train)
     fm.check_width(model)
-    model.write().overwrite().save(out("model"))
+    save_model(spark, model, out("model"))
     card = fm.scorecard(train, test, model).first()
 
     figures = spark.createDataFrame(

@@ -43,11 +43,12 @@ def dedupe_fare_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.write_and_reload(deduped_fares(spark, data_dir), path)
 
 
-def write_checked_fares(spark: SparkSession, fare_rows: DataFrame, path: str) -> DataFrame:
-    """Write every landed row once, partitioned into ``outcome=validated``
-    and ``outcome=quarantine``; return the quarantine (ids and reasons)."""
-    curation.checked_fare_rows(fare_rows).write.mode("overwrite").partitionBy("outcome").parquet(path)
-    return (spark.read.parquet(path).where(F.col("outcome") == "quarantine")
+def write_checked_fares(spark: SparkSession, fare_rows: DataFrame, table_dir: str) -> DataFrame:
+    """Write every landed row once, as a new version partitioned into
+    ``outcome=validated`` and ``outcome=quarantine``; return the quarantine
+    (ids and reasons)."""
+    written = storage.write_and_reload(curation.checked_fare_rows(fare_rows), table_dir, ["outcome"])
+    return (written.where(F.col("outcome") == "quarantine")
             .select("fare_id", "delivery_id", "source_file", "sheet_row", "reasons"))
 
 

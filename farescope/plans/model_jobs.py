@@ -46,6 +46,17 @@ def _model_dir(spark: SparkSession, data_dir: str, name: str = "fare_model") ->
     return storage.job_dir(spark, name, data_dir)
 
 
+MODEL_MARKER = "_COMMITTED"
+
+
+def save_model(spark: SparkSession, model: PipelineModel, models_dir: str) -> str:
+    """Save ``model`` as a new version of ``models_dir``, marked once complete."""
+    path = storage.new_version_path(models_dir)
+    model.write().save(path)
+    storage.mark_committed(spark, path, MODEL_MARKER)
+    return path
+
+
 def train_and_save(spark: SparkSession, data_dir: str, corrected: bool = False,
                    name: str = "fare_model") -> tuple[PipelineModel, DataFrame]:
     """Fit on the training rows, save the model, write and return its scorecard."""
@@ -55,7 +66,7 @@ def train_and_save(spark: SparkSession, data_dir: str, corrected: bool = False,
         model = fm.fit_fare_model(train, persist=False)
         fm.check_width(model)
         out = _model_dir(spark, data_dir, name)
-        model.write().overwrite().save(os.path.join(out, "model"))
+        save_model(spark, model, os.path.join(out, "model"))
         card = storage.write_and_reload(fm.scorecard(train, test, model), os.path.join(out, "scorecard"))
     finally:
         rows.unpersist()
@@ -64,9 +75,11 @@ def train_and_save(spark: SparkSession, data_dir: str, corrected: bool = False,
 
 def saved_model(spark: SparkSession, data_dir: str, name: str = "fare_model") -> PipelineModel:
     """The saved fare model of ``data_dir``; fitted and saved first if missing."""
-    path = os.path.join(_model_dir(spark, data_dir, name), "model")
-    if not storage.exists(spark, os.path.join(path, "metadata")):
+    models = os.path.join(_model_dir(spark, data_dir, name), "model")
+    path = storage.latest_version(spark, models, marker=MODEL_MARKER)
+    if path is None:
         train_and_save(spark, data_dir, name=name)
+        path = storage.latest_version(spark, models, marker=MODEL_MARKER)
     return PipelineModel.load(path)
 
 

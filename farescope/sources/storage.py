@@ -5,12 +5,19 @@ below the folder the session names in ``spark.checkpoint.dir``, which on a
 cluster is shared storage every executor can reach. Writing a table there and
 reading it back also cuts a long lineage, so a lost executor recomputes from
 the written table rather than from the raw input.
+
+Jobs never delete or overwrite. A table is a folder of versions: each run
+writes a new ``version=<time>-<id>`` folder (a Spark write commits it whole
+or not at all), and readers take the newest committed version. Replacing
+the previous run's table means publishing a newer version.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,15 +42,58 @@ def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     return os.path.join(shared_dir(spark), "farescope", tag, job)
 
 
-def write_and_reload(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with ``df`` as Parquet and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+def new_version_path(table_dir: str) -> str:
+    """A fresh version folder of ``table_dir``, later in name than any before."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time() % 1:.6f}"[1:]
+    return os.path.join(table_dir, f"version={stamp}-{uuid.uuid4().hex[:8]}")
+
+
+def write_and_reload(df: DataFrame, table_dir: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``table_dir``; return the written rows."""
+    path = new_version_path(table_dir)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whatever file system it names."""
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, table_dir: str, marker: str = "_SUCCESS") -> str | None:
+    """Path of the newest version of ``table_dir`` holding ``marker``, if any."""
+    root, fs = _fs(spark, table_dir)
+    if not fs.exists(root):
+        return None
+    names = sorted((st.getPath().getName() for st in fs.listStatus(root)
+                    if st.isDirectory() and st.getPath().getName().startswith("version=")),
+                   reverse=True)
+    for name in names:
+        candidate = os.path.join(table_dir, name)
+        if exists(spark, os.path.join(candidate, marker)):
+            return candidate
+    return None
+
+
+def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The newest committed version of ``table_dir``."""
+    path = latest_version(spark, table_dir)
+    if path is None:
+        raise FileNotFoundError(f"no committed version in {table_dir}")
+    return spark.read.parquet(path)
+
+
+def mark_committed(spark: SparkSession, path: str, marker: str = "_COMMITTED") -> None:
+    """Leave an empty ``marker`` file in ``path`` once everything in it is written."""
+    hadoop_path, fs = _fs(spark, os.path.join(path, marker))
+    fs.create(hadoop_path, False).close()
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    hadoop_path, fs = _fs(spark, path)
     return bool(fs.exists(hadoop_path))
