@@ -221,10 +221,20 @@ def late_received_fares(deduped: DataFrame) -> DataFrame:
 def content_duplicate_journeys(deduped: DataFrame) -> DataFrame:
     """Groups of two or more fares with all eleven sheet columns equal.
 
-    Grouping compares NULL with NULL and NaN with NaN as equal. Only the
-    fare_id list of a group is gathered, as the result needs it.
+    Grouping compares NULL with NULL and NaN with NaN as equal. A first pass
+    shuffles only a 64-bit hash of the sheet columns per fare and keeps the
+    hashes seen at least twice; only fares with such a hash (the candidate
+    copies) are then grouped by their full sheet columns, so the long text
+    columns of unique fares never travel. Hash collisions only add
+    candidates; the exact grouping decides. Only the fare_id list of a group
+    is gathered, as the result needs it.
     """
-    groups = (deduped.groupBy(*SHEET_COLUMNS)
+    # -0.0 and 0.0 group together, so they must hash alike.
+    price = F.when(F.col("Price") == 0, F.lit(0.0)).otherwise(F.col("Price"))
+    hashed = deduped.withColumn("_h", F.xxhash64(*[F.col(c) for c in SHEET_COLUMNS[:-1]], price))
+    repeated = hashed.groupBy("_h").count().where(F.col("count") >= 2).select("_h")
+    candidates = hashed.join(repeated, "_h", "left_semi")
+    groups = (candidates.groupBy(*SHEET_COLUMNS)
               .agg(F.count("*").alias("n"), F.collect_list("fare_id").alias("ids"))
               .where(F.col("n") >= 2))
     return groups.select(
