@@ -92,11 +92,13 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airline, origin and destination values of the training rows, numbered by falling frequency."""
     train, _ = _split(model_rows(spark, data_dir))
     return fm.category_indexes(train)
 
 
 def one_hot_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-vector slot of every category value (none for each column's rarest)."""
     return fm.one_hot_slots(category_indexes(spark, data_dir))
 
 
@@ -108,15 +110,18 @@ def fare_model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intercept and weight on each scaled feature of the saved fare model."""
     return fm.coefficients(spark, saved_model(spark, data_dir))
 
 
 def predict_test_fares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions of the saved fare model for the test rows it can price."""
     _, test = _split(model_rows(spark, data_dir))
     return fm.predict(saved_model(spark, data_dir), test).select("fare_id", "Price", "prediction")
 
 
 def residuals_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean residual and RMSE of the saved fare model per destination, over test rows."""
     _, test = _split(model_rows(spark, data_dir))
     scored = fm.predict(saved_model(spark, data_dir), test)
     err = F.col("Price") - F.col("prediction")
@@ -126,11 +131,13 @@ def residuals_by_destination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assembled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unscaled feature vector of every row the fare model can encode."""
     arrays = fm.feature_arrays(saved_model(spark, data_dir), model_rows(spark, data_dir))
     return arrays.select("fare_id", "is_train", "features")
 
 
 def scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature vector scaled to the training ranges, as the fare model sees it."""
     arrays = fm.feature_arrays(saved_model(spark, data_dir), model_rows(spark, data_dir))
     return arrays.select("fare_id", "is_train", "scaled")
 
