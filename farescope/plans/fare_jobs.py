@@ -261,6 +261,11 @@ def route_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.route_price_outliers(prepared_fares(spark, data_dir))
 
 
+def route_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median fare per route and calendar month with the change from the month before."""
+    return routes.route_price_trend(prepared_fares(spark, data_dir))
+
+
 def route_legs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Airport codes and intermediate stops of every fare's route."""
     return routes.route_legs(deduped_fares(spark, data_dir))

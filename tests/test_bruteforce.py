@@ -130,3 +130,23 @@ def test_sampled_estimate_is_a_sample(spark, data_dir):
     total = sum(r["est_rows"] for r in got)
     assert 0 < total
     assert abs(total - len(prepared)) <= 0.5 * len(prepared)
+
+
+def test_route_price_trend(spark, data_dir):
+    prepared = _prepared(spark, data_dir).dropna(subset=["journey_date"])
+    keyed = prepared.assign(S=prepared.Source.fillna("\0null"), D=prepared.Destination.fillna("\0null"))
+    medians = keyed.groupby(["S", "D", "year", "month"])["Price"].agg(["median", "count"])
+    got = fare_jobs.route_price_trend(spark, data_dir).collect()
+    assert len(got) == len(medians)
+    for r in got:
+        s = r["Source"] if r["Source"] is not None else "\0null"
+        d = r["Destination"] if r["Destination"] is not None else "\0null"
+        med, n = medians.loc[(s, d, r["year"], r["month"])]
+        assert r["n_flights"] == n and r["median_price"] == pytest.approx(med)
+        py, pm = (r["year"], r["month"] - 1) if r["month"] > 1 else (r["year"] - 1, 12)
+        prev = medians["median"].get((s, d, py, pm))
+        if prev is None:
+            assert r["prev_median_price"] is None and r["change"] is None
+        else:
+            assert r["prev_median_price"] == pytest.approx(prev)
+            assert r["change"] == pytest.approx(med - prev)
