@@ -108,3 +108,30 @@ def destination_counts_normalized(prepared: DataFrame, cities: DataFrame) -> Dat
             .agg(F.count("raw_value").alias("n_spellings"), F.sum("n").alias("n_flights"))
             .join(F.broadcast(cities.select("city_id", "city_name")), "city_id", "left")
             .select("city_id", "city_name", "n_spellings", "n_flights"))
+
+
+def canonical_categories(rows: DataFrame, carriers: DataFrame, cities: DataFrame) -> DataFrame:
+    """``rows`` with Airline, Source and Destination replaced by the canonical
+    carrier or city name where the spelling matches one; other spellings
+    stay as they are.
+
+    The distinct spellings of each column are normalised and matched (a
+    small table), then joined back to the rows on the raw spelling.
+    """
+    lookups_by_column = {
+        "Airline": (carriers, "carrier_id", "carrier_name"),
+        "Source": (cities, "city_id", "city_name"),
+        "Destination": (cities, "city_id", "city_name"),
+    }
+    out = rows
+    for column, (lookup, id_col, name_col) in lookups_by_column.items():
+        names = _names(lookup, id_col, name_col)
+        canonical = (out.select(F.col(column).alias("_raw")).where(F.col("_raw").isNotNull()).distinct()
+                     .withColumn("norm", normal_form_col("_raw"))
+                     .join(F.broadcast(names), "norm")
+                     .join(F.broadcast(lookup.select(id_col, F.col(name_col).alias("_canonical"))), id_col)
+                     .select("_raw", "_canonical"))
+        out = (out.join(canonical, out[column] == canonical["_raw"], "left")
+               .withColumn(column, F.coalesce(F.col("_canonical"), F.col(column)))
+               .drop("_raw", "_canonical"))
+    return out

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farescope.functions import fares as ff
-from farescope.operators import curation
+from farescope.operators import curation, lookups
 from farescope.operators import fare_model as fm
 from farescope.operators.prepare import prepare_fares, request_features
 from farescope.plans.fare_jobs import corrected_fares, deduped_fares
@@ -153,6 +153,24 @@ def fare_model_total_duration(spark: SparkSession, data_dir: str) -> DataFrame:
     return fm.scorecard(train, test, model)
 
 
+def fare_model_normalized_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare model with airline, origin and destination spellings mapped to
+    their canonical carrier and city names first, so spelling variants share
+    one indicator; same rows, split, scaling and objective as the scorecard."""
+    rows = lookups.canonical_categories(model_rows(spark, data_dir),
+                                        read_table(spark, data_dir, "carriers"),
+                                        read_table(spark, data_dir, "cities"))
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train, test = _split(rows)
+        model = fm.fit_fare_model(train, persist=False)
+        fm.check_width(model)
+        card = fm.scorecard(train, test, model).collect()
+    finally:
+        rows.unpersist()
+    return spark.createDataFrame(card, "n_train bigint, n_test bigint, rmse double, r2 double")
+
+
 def fare_model_retrain_on_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit on the curated table after corrections; the scorecard is written
     next to the first model's."""

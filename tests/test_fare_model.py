@@ -168,3 +168,25 @@ def test_scorecard_metrics_match_definitions(spark, data_root):
     assert card["r2"] == pytest.approx(float(1 - (err ** 2).sum() / sst), rel=1e-9)
     rows = model_jobs.model_rows(spark, data_dir)
     assert card["n_train"] == rows.where("is_train").count()
+
+
+def test_normalized_categories_model(spark, data_root):
+    from farescope.functions.text import normal_form_text
+    from farescope.operators import lookups
+    from farescope.sources.tables import read_table
+    data_dir = os.path.join(data_root, "sf0.001")
+    plain = model_jobs.fare_model_scorecard(spark, data_dir).first()
+    merged = model_jobs.fare_model_normalized_categories(spark, data_dir).first()
+    assert merged["n_train"] == plain["n_train"]
+    # Fewer spellings are unseen once variants share a name.
+    assert merged["n_test"] >= plain["n_test"]
+    rows = model_jobs.model_rows(spark, data_dir).select("fare_id", "Airline")
+    carriers = read_table(spark, data_dir, "carriers")
+    mapped = {r["fare_id"]: r["Airline"] for r in lookups.canonical_categories(
+        model_jobs.model_rows(spark, data_dir), carriers, read_table(spark, data_dir, "cities")).collect()}
+    names = {}
+    for r in carriers.collect():
+        for n in [r["carrier_name"], *r["aliases"]]:
+            names[normal_form_text(n)] = r["carrier_name"]
+    for r in rows.collect():
+        assert mapped[r["fare_id"]] == names.get(normal_form_text(r["Airline"]), r["Airline"])
