@@ -20,6 +20,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -55,7 +56,12 @@ def write_and_reload(df: DataFrame, table_dir: str, partition_by: list[str] | No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    # Read back with the written schema (partition columns last), so an
+    # empty table, which leaves no data files, still reads.
+    parts = set(partition_by or [])
+    fields = [f for f in df.schema.fields if f.name not in parts] + \
+             [f for f in df.schema.fields if f.name in parts]
+    return df.sparkSession.read.schema(T.StructType(fields)).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):

@@ -100,3 +100,15 @@ def test_empty_input(spark, curated):
     assert summaries.monthly_spending(prepared).count() == 0
     assert summaries.dashboard_series(prepared).count() == 0
     assert summaries.top_destinations(prepared).count() == 0
+
+
+def test_empty_landed_table_jobs(spark, tmp_path):
+    from farescope.plans import fare_jobs
+    from farescope.sources.tables import SCHEMAS, table_path
+    folder = str(tmp_path / "empty")
+    for name in ("fare_rows", "fare_files", "fare_corrections"):
+        spark.createDataFrame([], SCHEMAS[name]).write.parquet(table_path(folder, name))
+    assert fare_jobs.validate_fare_rows(spark, folder).count() == 0
+    assert fare_jobs.dedupe_fare_deliveries(spark, folder).count() == 0
+    assert fare_jobs.monthly_spending(spark, folder).count() == 0
+    assert fare_jobs.apply_fare_corrections(spark, folder).count() == 0
