@@ -329,3 +329,22 @@ FROM (SELECT fare_id, count(DISTINCT correction_id) AS n_corrections, min(correc
              max(corrected_at) AS last_corrected_at FROM fare_corrections GROUP BY fare_id) k
 JOIN deduped d USING (fare_id)
 LEFT JOIN curated cu ON cu.fare_id = k.fare_id"""
+
+
+def sender_delivery_quality_trend(fare_files: DataFrame, fare_rows: DataFrame) -> DataFrame:
+    """Per agency and calendar month of receipt (UTC): deliveries, landed
+    rows, the share of rows failing validation and the share of deliveries
+    that arrived short of their announced row count."""
+    quality = delivery_quality_report(fare_files, fare_rows).select("delivery_id", "n_rows", "n_failed")
+    status = reconcile_delivery_counts(fare_files, fare_rows).select("delivery_id", "status")
+    received = ff.utc_date("received_at")
+    per_delivery = (fare_files.select("delivery_id", "sender", F.year(received).alias("year"),
+                                      F.month(received).alias("month"))
+                    .join(quality, "delivery_id").join(status, "delivery_id"))
+    return (per_delivery.groupBy("sender", "year", "month")
+            .agg(F.count("*").alias("n_deliveries"),
+                 F.sum("n_rows").alias("n_rows"),
+                 F.sum("n_failed").alias("n_failed"),
+                 F.count_if(F.col("status") == "short").alias("n_short"))
+            .withColumn("failed_share", F.try_divide(F.col("n_failed"), F.col("n_rows")))
+            .withColumn("short_share", F.col("n_short") / F.col("n_deliveries")))

@@ -88,6 +88,12 @@ def delivery_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
                                             read_table(spark, data_dir, "fare_rows"))
 
 
+def sender_delivery_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per agency and month of receipt: failing-row share and short-delivery share."""
+    return curation.sender_delivery_quality_trend(read_table(spark, data_dir, "fare_files"),
+                                                  read_table(spark, data_dir, "fare_rows"))
+
+
 def late_received_fares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fares first received after their journey date, with how many days late."""
     return curation.late_received_fares(deduped_fares(spark, data_dir))

@@ -150,3 +150,15 @@ def test_route_price_trend(spark, data_dir):
         else:
             assert r["prev_median_price"] == pytest.approx(prev)
             assert r["change"] == pytest.approx(med - prev)
+
+
+def test_sender_quality_trend_adds_up(spark, data_dir):
+    trend = fare_jobs.sender_delivery_quality_trend(spark, data_dir).toPandas()
+    quality = fare_jobs.delivery_quality_report(spark, data_dir).toPandas()
+    status = fare_jobs.reconcile_delivery_counts(spark, data_dir).toPandas()
+    assert trend["n_deliveries"].sum() == len(quality)
+    assert trend["n_rows"].sum() == quality["n_rows"].sum()
+    assert trend["n_failed"].sum() == quality["n_failed"].sum()
+    assert trend["n_short"].sum() == (status["status"] == "short").sum()
+    per_sender = trend.groupby("sender")["n_deliveries"].sum().to_dict()
+    assert per_sender == quality.groupby("sender")["delivery_id"].count().to_dict()
