@@ -348,3 +348,18 @@ def sender_delivery_quality_trend(fare_files: DataFrame, fare_rows: DataFrame) -
                  F.count_if(F.col("status") == "short").alias("n_short"))
             .withColumn("failed_share", F.try_divide(F.col("n_failed"), F.col("n_rows")))
             .withColumn("short_share", F.col("n_short") / F.col("n_deliveries")))
+
+SENDER_DELIVERY_QUALITY_TREND_SQL = f"""
+WITH q AS ({DELIVERY_QUALITY_REPORT_SQL}),
+r AS ({RECONCILE_DELIVERY_COUNTS_SQL})
+SELECT f.sender,
+       CAST(year(timezone('UTC', f.received_at)) AS INTEGER) AS year,
+       CAST(month(timezone('UTC', f.received_at)) AS INTEGER) AS month,
+       count(*) AS n_deliveries,
+       CAST(sum(q.n_rows) AS BIGINT) AS n_rows,
+       CAST(sum(q.n_failed) AS BIGINT) AS n_failed,
+       count(*) FILTER (WHERE r.status = 'short') AS n_short,
+       CASE WHEN sum(q.n_rows) <> 0 THEN sum(q.n_failed) / sum(q.n_rows) END AS failed_share,
+       count(*) FILTER (WHERE r.status = 'short') / count(*) AS short_share
+FROM fare_files f JOIN q USING (delivery_id) JOIN r USING (delivery_id)
+GROUP BY 1, 2, 3"""
