@@ -11,8 +11,8 @@ Texts with the same words form one group of copies from the start, and one of
 them stands for all. Linked groups form classes. Within the texts that share a
 sketch, all are first compared with one of them, which settles a large family
 of copies with one comparison each. Only where texts of different classes
-remain are further ones compared with all others there, in growing blocks,
-until one class is left or every text had its turn: no candidate is left out.
+remain are further ones compared, and among those only texts that have one of
+their rarest shingles in common, as any similar pair must.
 """
 
 from __future__ import annotations
@@ -90,14 +90,13 @@ def order_sketches(shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
-    """Similarity of two shingle sequences; 0 if it cannot reach ``least``."""
+    """Similarity of two shingle sequences, or 0 if it is below ``least``."""
     total = len(one) + len(other)
-    if not total or min(len(one), len(other)) < least * max(len(one), len(other)):
-        return 0.0
     _, at, to = np.intersect1d(one, other, return_indices=True)
-    band = (1 - least) / (1 + least) * total
-    near = np.abs(at - to) <= band
+    near = np.abs(at - to) <= (1 - least) / (1 + least) * total  # no such alignment leaves this band
     at, to = at[near], to[near]
+    if len(at) < least * (total - len(at)):
+        return 0.0
     to = to[np.argsort(at)]
     if len(to) < 2 or (np.diff(to) > 0).all():
         aligned = len(to)
@@ -107,7 +106,8 @@ def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILA
             spot = bisect_left(ends, place)
             ends[spot : spot + 1] = [place]
         aligned = len(ends)
-    return aligned / (total - aligned)
+    similarity = aligned / max(total - aligned, 1)
+    return similarity if similarity >= least else 0.0
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,19 +131,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _SKETCHED = ("row long, doc_id long, text_key long, words_key long, words_check long, sketches array<long>, shingles binary")
 
 
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        similar = [aligned_similarity(np.frombuffer(one.as_buffer(), np.uint32), np.frombuffer(other.as_buffer(), np.uint32)) >= SIMILARITY
+        similar = [aligned_similarity(np.frombuffer(one.as_buffer(), np.uint32), np.frombuffer(other.as_buffer(), np.uint32)) > 0
                    for one, other in zip(batch.column("one_shingles"), batch.column("other_shingles"))]
         yield batch.select(["one", "other"]).filter(pa.array(similar, pa.bool_()))
 
 
-def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (one, other) whose texts are similar."""
     one = texts.select(F.col("row").alias("one"), F.col("shingles").alias("one_shingles"))
     other = texts.select(F.col("row").alias("other"), F.col("shingles").alias("other_shingles"))
     found = pairs.distinct().join(one, "one").join(other, "other")
-    return stored(found.select("one", "other", "one_shingles", "other_shingles").mapInArrow(_links, "one long, other long"), "similar-texts")
+    return stored(found.select("one", "other", "one_shingles", "other_shingles").mapInArrow(
+        _compare, "one long, other long"), "similar-texts")
 
 
 def _joined_classes(classes: DataFrame, links: DataFrame) -> DataFrame:
@@ -210,30 +211,51 @@ def _placed(docs: DataFrame) -> DataFrame:
     classes = stored(members.select("row", F.col("row").alias("class")), "text-classes")
 
     pairs = candidates.where("row != leader").select(F.col("leader").alias("one"), F.col("row").alias("other"))
-    classes = _joined_classes(classes, _verified(pairs, texts))
-    classes = _compare_the_rest(candidates, texts, classes)
+    classes = _joined_classes(classes, _compared(pairs, texts))
+    mixed = candidates.join(classes, "row").groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    classes = _compare_the_rest(texts.join(candidates.join(mixed, "sketch").select("row").distinct(), "row"), texts, classes)
 
     class_of = groups.join(classes, "row", "left").select("words_key", "words_check", F.coalesce("class", "row").alias("class"))
     return stored(sketched.select("doc_id", "text_key", "words_key", "words_check").join(class_of, ["words_key", "words_check"])
                   .select("doc_id", "text_key", "class"), "documents-in-classes")
 
 
-def _compare_the_rest(candidates: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
-    """Go on where texts of several classes share a sketch: blocks of texts that
-    had no turn yet are compared with all texts of other classes there."""
-    in_turn = Window.partitionBy("sketch").orderBy("row")
-    open_rows, done = candidates.where("row != leader"), 0
-    placed = candidates.join(classes, "row")
-    mixed = placed.groupBy("sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high").select("sketch")
-    open_rows = stored(open_rows.join(mixed, "sketch").select("sketch", "row", F.row_number().over(in_turn).alias("turn")), "open-texts")
+def _open_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, 256):
+            part = batch.slice(start, 256)
+            found = [np.unique(np.frombuffer(text.as_buffer(), np.uint32)).astype(np.int64) for text in part.column("shingles")]
+            sizes = np.array([len(text) for text in found], np.int64)
+            rows = np.repeat(part.column("row").to_numpy(), sizes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows), pa.array(np.repeat(sizes, sizes)), pa.array(np.concatenate(found))], ["row", "size", "shingle"])
+
+
+def _compare_the_rest(open_texts: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """Find the links left among texts that share a sketch with another class.
+
+    Two texts of which four fifths agree share one of the rarest fifth of their
+    shingles, whatever passages they have in common with thousands of others. So
+    only texts with such a rare shingle in common are compared: those of the same
+    shingle in blocks, each with all others there that are of another class."""
+    shingles = stored(open_texts.select("row", "shingles").mapInArrow(_open_shingles, "row long, size long, shingle long"), "open-shingles")
+    times = shingles.groupBy("shingle").agg(F.count("*").alias("times"))
+    rarest = F.row_number().over(Window.partitionBy("row").orderBy("times", "shingle"))
+    rare = shingles.join(times, "shingle").withColumn("rank", rarest).where(
+        (F.col("rank") <= F.col("size") - F.ceil(SIMILARITY * F.col("size")) + 1) & (F.col("times") > 1))
+    turn = F.row_number().over(Window.partitionBy("shingle").orderBy("row"))
+    keyed = stored(rare.select("shingle", "row", "size", "rank", turn.alias("turn")), "rare-shingles")
+    done = 0
     for step in count():
-        block = FIRST_BLOCK ** (step + 1)
-        placed = open_rows.join(classes, "row")
+        block = FIRST_BLOCK**step
+        placed = keyed.join(classes, "row")
         leaders = placed.where(F.col("turn").between(done + 1, done + block)).select(
-            "sketch", F.col("row").alias("one"), F.col("turn").alias("one_turn"), F.col("class").alias("one_class"))
+            "shingle", *(F.col(name).alias(f"one_{name}") for name in ("row", "size", "rank", "turn", "class")))
         if leaders.isEmpty():
             return classes
-        pairs = placed.join(leaders, "sketch").where("turn > one_turn AND class != one_class")
-        links = _verified(pairs.select("one", F.col("row").alias("other")), texts)
-        classes = _joined_classes(classes, links)
+        # what can still agree if this is the first shingle in common, by rarity
+        most = 1 + F.least(F.col("size") - F.col("rank"), F.col("one_size") - F.col("one_rank"))
+        near = most >= SIMILARITY / (1 + SIMILARITY) * (F.col("size") + F.col("one_size")) - 1e-6
+        pairs = placed.join(leaders, "shingle").where((F.col("turn") > F.col("one_turn")) & (F.col("class") != F.col("one_class")) & near)
+        classes = _joined_classes(classes, _compared(pairs.select(F.col("one_row").alias("one"), F.col("row").alias("other")), texts))
         done += block
