@@ -19,6 +19,7 @@ import os.path
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ from pyspark.sql import functions as F
 Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
+BLOCK_TURNS = 16
 START, END = "<|im_start|>", "<|im_end|>"
 #: Control strings of common chat templates.
 CONTROL_STRINGS = (START, END, "<|system|>", "<|user|>", "<|assistant|>", "<|endoftext|>", "<|eot_id|>", "<s>", "</s>",
@@ -71,7 +73,22 @@ class Formatted:
 
 
 def format_turns(turns: Sequence[Turn], template: Template = marked_turns, learned: str = "assistant") -> Formatted:
-    """Render ``turns`` and locate the texts of the ``learned`` role in the output."""
+    """Render ``turns`` and locate the texts of the ``learned`` role in the output.
+
+    Prefixes of a long conversation are rendered block by block. That is valid if
+    the blocks together make the output of the whole; otherwise every prefix is
+    rendered from the first turn on."""
+    if len(turns) > BLOCK_TURNS:
+        blocks = [_format_prefixes(turns[start : start + BLOCK_TURNS], template, learned) for start in range(0, len(turns), BLOCK_TURNS)]
+        text = template(turns)
+        if "".join(block.text for block in blocks) == text and not any(block.rewrites_history for block in blocks):
+            starts = accumulate((len(block.text) for block in blocks), initial=0)
+            loss = [(start + low, start + high) for start, block in zip(starts, blocks) for low, high in block.loss]
+            return Formatted(text, loss, False)
+    return _format_prefixes(turns, template, learned)
+
+
+def _format_prefixes(turns: Sequence[Turn], template: Template, learned: str) -> Formatted:
     before, loss = template([]), []
     for number, (role, _) in enumerate(turns):
         text = template(turns[: number + 1])
