@@ -36,7 +36,7 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
 #: Plain words and plain numbers are no candidates.
-_MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]")
+_DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 #: A text without a match of this has neither a fixed format nor a candidate.
 _POSSIBLE = r"(?i)password|passwd|secret|token|api_?key|akia|[a-z0-9+/_.=-]{16}"
 _SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -166,7 +166,8 @@ def likely_spans(text: str, fixed: list[tuple[int, int, int]], formats: Credenti
         while place < len(fixed) and fixed[place][2] <= found.start():
             place += 1
         touched = any(start < found.end() and end > found.start() for start, _, end in fixed[place : place + 3])
-        if not touched and _MIXED.search(found[0]) and formats.automaton.likelihood(found[0]) >= formats.threshold:
+        mixed = _DIGIT.search(found[0]) and _LETTER.search(found[0])
+        if not touched and mixed and formats.automaton.likelihood(found[0]) >= formats.threshold:
             spans.append((found.start(), 3, found.end()))
     return spans
 

@@ -52,7 +52,7 @@ def test_hashed_words_match_a_pattern():
 
 
 def test_language_model_base_scores_and_held_out_gain(texts):
-    rows = ODD + [(100 + i, " ".join(f"{word} {word}s" for word in prose(60, i).split())) for i in range(60)]
+    rows = ODD + [(100 + i, " ".join(f"{word} {word}s" for word in random.Random(i).choices(VOCABULARY[:40], k=60))) for i in range(60)]
     table = texts(rows)
     training = table.where("doc_id IS NULL OR doc_id % 4 != 0").selectExpr("text", "coalesce(doc_id % 4 = 1, false) AS held")
     model = interpolated_lm.fit_interpolated_model(training, vocabulary_words=500)
@@ -125,7 +125,7 @@ def test_personal_data_and_redaction(texts):
     table = texts(rows)
     model = personal_data.fit_look_alikes(table)
     found = {r.doc_id: [(personal_data.KINDS[s.kind], s.start, s.end) for s in r.exact] for r in personal_data.find_personal_data(table, model).collect()}
-    assert found[10] == [("email", 10, 15), ("email", 15, 21), ("ip", 0, 7)]
+    assert found[10] == [("email", 10, 15), ("email", 15, 21), ("ip", 0, 7), ("card", 41, 60), ("phone", 22, 39)]
     assert found[11] == [("email", 3, 9)] and found[12] == found[13] == found[1] == []
     clean = personal_data.redact_documents(table, model)
     assert clean.columns == table.columns
