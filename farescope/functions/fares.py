@@ -80,12 +80,13 @@ def duration_total_minutes(text: Column | str) -> Column:
     """Whole duration in minutes, 60 * hours + minutes, missing parts 0.
 
     Hours are the digit run just before the first 'h' that follows a digit,
-    minutes likewise before 'm'; matching is case-sensitive.
+    minutes likewise before 'm'; matching is case-sensitive. A total beyond
+    the integer range counts as 0, like other unreadable text.
     """
     c = _col(text)
     hours = F.coalesce(F.regexp_extract(c, r"(\d+)h", 1).try_cast("int"), F.lit(0))
     minutes = F.coalesce(F.regexp_extract(c, r"(\d+)m", 1).try_cast("int"), F.lit(0))
-    return hours * 60 + minutes
+    return F.coalesce((hours.cast("bigint") * 60 + minutes).try_cast("int"), F.lit(0))
 
 
 def stop_count(text: Column | str) -> Column:

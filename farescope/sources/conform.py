@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from farescope.sources.tables import FARE_ROWS_SCHEMA
 
-_HAS_ZONE = r"([zZ]|[+-]\d{2}(:?\d{2})?|UTC)$"
+_HAS_ZONE = r":\d{2}.*([zZ]|[+-]\d{2}(:?\d{2})?|UTC)$"
 
 
 def _conformed(column: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -24,7 +24,9 @@ def _conformed(column: Column, source: T.DataType, target: T.DataType) -> Column
         return column
     if isinstance(target, T.TimestampType) and isinstance(source, T.StringType):
         text = F.trim(column)
-        zoned = F.when(text.rlike(_HAS_ZONE), text).otherwise(F.concat(text, F.lit("Z")))
+        zoned = (F.when(text.rlike(_HAS_ZONE), text)
+                 .when(text.contains(":"), F.concat(text, F.lit("Z")))
+                 .otherwise(F.concat(text, F.lit(" 00:00:00Z"))))
         return zoned.try_cast(target)
     return column.try_cast(target)
 

@@ -39,7 +39,8 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of ``job`` run over ``data_dir`` (one per input folder)."""
-    tag = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(shared_dir(spark), "farescope", tag, job)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from farescope.functions import fares as ff
@@ -112,3 +113,15 @@ def test_empty_landed_table_jobs(spark, tmp_path):
     assert fare_jobs.dedupe_fare_deliveries(spark, folder).count() == 0
     assert fare_jobs.monthly_spending(spark, folder).count() == 0
     assert fare_jobs.apply_fare_corrections(spark, folder).count() == 0
+
+
+def test_long_hours_and_dates_without_a_time(spark):
+    """A made-up huge duration does not fail, and a bare date is read in UTC."""
+    from farescope.functions.fares import duration_total_minutes
+    from farescope.sources.conform import conform_fares
+
+    rows = spark.createDataFrame([("99999999h",), ("2h 50m",)], "d string")
+    assert [r[0] for r in rows.select(duration_total_minutes("d")).collect()] == [0, 170]
+    schema = T.StructType([T.StructField("at", T.TimestampType())])
+    texts = spark.createDataFrame([("2023-01-05",), ("2023-01-05 02:00:00+02",), ("2023-01-05 00:00:00",)], "at string")
+    assert conform_fares(texts, schema).selectExpr("CAST(at AS long)").distinct().collect() == [(1672876800,)]
