@@ -3,19 +3,15 @@
 * Quantiles use Spark's ``percentile_approx`` (a mergeable quantile sketch
   per group, rank error 1 / accuracy).
 * Distinct counts use ``approx_count_distinct`` (HyperLogLog++).
-* Heavy hitters use a Misra-Gries summary per partition, so each task keeps
-  at most ``capacity`` counters whatever the data; partition summaries are
-  then added up, which keeps the error bound of one summary over all rows.
+* Heavy hitters use ``approx_top_k`` (a mergeable frequent-items sketch of
+  bounded size).
 * Sampling estimates scale a hash-decided sample of fares back up; the
   sample is taken before deduplication, so only sampled rows are shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -36,53 +32,21 @@ def approx_distinct_routes_per_airline(prepared_with_route: DataFrame, rsd: floa
         F.approx_count_distinct("Route", rsd).cast("double").alias("approx_routes"))
 
 
-HEAVY_HITTER_SCHEMA = "kind string, is_null boolean, value string, n long"
-
-
-def _misra_gries(column: str, capacity: int):
-    """Per-partition Misra-Gries summary of ``column`` (NULL is a value).
-
-    Counts are underestimated by at most (partition rows) / (capacity + 1).
-    Batches are counted with pandas first, then merged into the summary by
-    subtracting the (capacity + 1)-th largest counter when it overflows.
-    """
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            values = pdf[column]
-            keys = pd.MultiIndex.from_arrays(
-                [values.isna().to_numpy(), values.fillna("").to_numpy()], names=["is_null", "value"])
-            batch = pd.Series(1, index=keys, dtype="int64").groupby(level=[0, 1]).sum()
-            counters = batch if counters.empty else counters.add(batch, fill_value=0).astype("int64")
-            if len(counters) > capacity:
-                cut = counters.nlargest(capacity + 1).iloc[-1]
-                counters = counters - cut
-                counters = counters[counters > 0]
-        rows = [("counter", bool(k[0]), None if k[0] else k[1], int(n)) for k, n in counters.items()]
-        rows.append(("total", False, None, total))
-        yield pd.DataFrame(rows, columns=["kind", "is_null", "value", "n"])
-    return summarise
-
-
 def approx_destination_heavy_hitters(prepared: DataFrame, min_share: float = 0.05,
-                                     capacity: int = 400) -> DataFrame:
+                                     max_tracked: int = 10_000) -> DataFrame:
     """Destinations holding at least ``min_share`` of the rows, shares estimated.
 
-    With ``capacity`` counters per task the estimated share is at most
-    1 / (capacity + 1) below the true share (0.25 % for 400), never above
-    it. A destination is reported when its estimate reaches ``min_share``
-    minus that bound, so none at or above ``min_share`` is missed.
+    A NULL destination counts as a value. Each task tracks ``max_tracked``
+    values at most; an estimate is never below the true share and at most
+    about 3.5 / ``max_tracked`` above it, so no such destination is missed.
     """
-    summaries = prepared.select("Destination").mapInPandas(
-        _misra_gries("Destination", capacity), HEAVY_HITTER_SCHEMA)
-    merged = summaries.groupBy("kind", "is_null", "value").agg(F.sum("n").alias("n"))
-    total = F.sum(F.when(F.col("kind") == "total", F.col("n"))).over(Window.partitionBy(F.lit(1)))
-    shares = merged.withColumn("est_share", F.col("n") / total).where(F.col("kind") == "counter")
-    threshold = min_share - 1.0 / (capacity + 1)
-    return (shares.where(F.col("est_share") >= threshold)
-            .select(F.when(~F.col("is_null"), F.col("value")).alias("Destination"), "est_share"))
+    top = F.call_function("approx_top_k", F.col("Destination"),
+                          F.lit(int(1 / min_share) + 5), F.lit(max_tracked))
+    counted = prepared.agg(top.alias("top"), F.count("*").alias("n"))
+    return (counted.select(F.explode("top").alias("hit"), "n")
+            .select(F.col("hit.item").alias("Destination"),
+                    (F.col("hit.count") / F.col("n")).alias("est_share"))
+            .where(F.col("est_share") >= min_share))
 
 
 def fare_sample(rows: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:

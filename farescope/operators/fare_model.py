@@ -18,8 +18,9 @@ Built from standard MLlib stages in one :class:`~pyspark.ml.Pipeline`:
 
 Each fitting stage is one distributed pass over the training rows; the
 regression gathers only the feature Gram matrix (width squared numbers) and
-solves on the driver, so the cost on the data is linear in the rows. The
-training rows are persisted while the stages fit.
+solves on the driver, so the cost on the data is linear in the rows. A model
+too wide for that minimises the same objective with one pass over the rows for
+each iteration. The training rows are persisted while the stages fit.
 
 Rows are split into training and test sides by a hash of fare_id, so the
 split is repeatable and independent of partitioning.
@@ -51,8 +52,11 @@ TRAIN_PERCENT = 80
 # over the feature Gram matrix, not over the data.
 MAX_ITER = 50_000
 TOL = 1e-15
-# The normal-equation solver handles up to this many features.
-MAX_FEATURES = 4096
+# MLlib gathers the Gram matrix of up to this many features. Beyond it, every
+# iteration reads the training rows, so far fewer of them are allowed.
+MAX_GATHERED_FEATURES = 4096
+DISTRIBUTED_MAX_ITER = 300
+DISTRIBUTED_TOL = 1e-8
 
 
 @dataclass(frozen=True)
@@ -62,6 +66,7 @@ class ModelSettings:
     l1_ratio: float = 0.8
     max_iter: int = MAX_ITER
     tol: float = TOL
+    max_gathered_features: int = MAX_GATHERED_FEATURES
 
 
 def with_split(rows: DataFrame, salt: str = SPLIT_SALT, train_percent: int = TRAIN_PERCENT) -> DataFrame:
@@ -138,15 +143,25 @@ def fit_fare_model(train: DataFrame, settings: ModelSettings = ModelSettings(),
     False).
     """
     cols = ["fare_id", LABEL, *CATEGORY_COLUMNS, *settings.numeric]
+    train = train.select(*dict.fromkeys(cols))
     if not persist:
-        return fare_model_pipeline(settings).fit(train.select(*dict.fromkeys(cols)))
-    train = train.select(*dict.fromkeys(cols)).persist(StorageLevel.MEMORY_AND_DISK)
+        return _fit_stages(train, settings)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return fare_model_pipeline(settings).fit(train)
+        return _fit_stages(train, settings)
     finally:
         train.unpersist()
 
 
+def _fit_stages(train: DataFrame, settings: ModelSettings) -> PipelineModel:
+    *encoding, regression = fare_model_pipeline(settings).getStages()
+    features = Pipeline(stages=encoding).fit(train)
+    if len(features.stages[-1].originalMin) > settings.max_gathered_features:
+        regression = (regression.setSolver("l-bfgs").setMaxIter(DISTRIBUTED_MAX_ITER)
+                      .setTol(DISTRIBUTED_TOL))
+    return PipelineModel(stages=[*features.stages, regression.fit(features.transform(train))])
+
+
 def feature_stages(model: PipelineModel) -> PipelineModel:
     """The fitted stages before the regression (indexer to scaler)."""
     return PipelineModel(stages=model.stages[:-1])
@@ -257,9 +272,3 @@ def feature_arrays(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return encoded.select("fare_id", "is_train",
                           vector_to_array("features").alias("features"),
                           vector_to_array("scaled_features").alias("scaled"))
-
-
-def check_width(model: PipelineModel) -> None:
-    width = len(model.stages[-1].coefficients)
-    if width > MAX_FEATURES:
-        raise ValueError(f"{width} features exceed the normal-equation solver's {MAX_FEATURES}")

@@ -7,7 +7,8 @@ dashboard needs, writing each kept table under ``output_dir``:
 2. ``checked``     - every landed row once, in ``outcome=validated`` or
    ``outcome=quarantine`` (failing rows, with their reasons);
 3. ``prepared``    - the prepared fare table (priced rows with features);
-4. ``model``       - the fare model, fitted on the training side only;
+4. the fare model  - fitted on the training side only, and saved where the
+   scoring jobs load it;
 5. ``series``      - the three chart series plus the two model figures.
 
 Each table gets a new version per run (see ``farescope.sources.storage``);
@@ -28,7 +29,7 @@ from farescope.operators import curation, summaries
 from farescope.operators import fare_model as fm
 from farescope.operators.prepare import prepare_fares
 from farescope.plans.fare_jobs import write_checked_fares
-from farescope.plans.model_jobs import save_model
+from farescope.plans.model_jobs import models_dir, save_model
 from farescope.sources import storage
 from farescope.sources.tables import read_table
 
@@ -48,8 +49,7 @@ def refresh_fare_dashboard_to(spark: SparkSession, input_dir: str, output_dir: s
     rows = fm.with_split(curation.usable_for_model(prepared))
     train, test = rows.where(F.col("is_train")), rows.where(~F.col("is_train"))
     model = fm.fit_fare_model(train)
-    fm.check_width(model)
-    save_model(spark, model, out("model"))
+    save_model(spark, model, models_dir(spark, input_dir))
     card = fm.scorecard(train, test, model).first()
 
     figures = spark.createDataFrame(

@@ -1,8 +1,9 @@
 """Fare model jobs: split, encode, fit, save, score and evaluate.
 
 Each public function takes ``(spark, data_dir)``. The fitting job saves the
-fitted pipeline below the session's shared folder; the scoring jobs load it
-instead of fitting again (fitting first only when no saved model exists).
+fitted pipeline below the shared folder, where later sessions find it too; the
+scoring jobs load it instead of fitting again. They fit first only when no model
+of the present fare rows is saved.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from farescope.operators import fare_model as fm
 from farescope.operators.prepare import prepare_fares, request_features
 from farescope.plans.fare_jobs import corrected_fares, deduped_fares
 from farescope.sources import storage
-from farescope.sources.tables import CATEGORY_COLUMNS, read_table
+from farescope.sources.tables import CATEGORY_COLUMNS, read_table, table_path
 
 CV_SALT = "7"
 CV_FOLDS = 3
@@ -42,8 +43,10 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(F.col("is_train")), rows.where(~F.col("is_train"))
 
 
-def _model_dir(spark: SparkSession, data_dir: str, name: str = "fare_model") -> str:
-    return storage.job_dir(spark, name, data_dir)
+def models_dir(spark: SparkSession, data_dir: str, name: str = "fare_model") -> str:
+    """Where models fitted on the present fare rows of ``data_dir`` are saved."""
+    state = storage.input_state(read_table(spark, data_dir, "fare_rows"), table_path(data_dir, "fare_rows"))
+    return os.path.join(storage.job_dir(spark, name, data_dir), "model", f"input={state}")
 
 
 MODEL_MARKER = "_COMMITTED"
@@ -64,18 +67,17 @@ def train_and_save(spark: SparkSession, data_dir: str, corrected: bool = False,
     try:
         train, test = _split(rows)
         model = fm.fit_fare_model(train, persist=False)
-        fm.check_width(model)
-        out = _model_dir(spark, data_dir, name)
-        save_model(spark, model, os.path.join(out, "model"))
-        card = storage.write_and_reload(fm.scorecard(train, test, model), os.path.join(out, "scorecard"))
+        save_model(spark, model, models_dir(spark, data_dir, name))
+        card = storage.write_and_reload(fm.scorecard(train, test, model),
+                                        os.path.join(storage.job_dir(spark, name, data_dir), "scorecard"))
     finally:
         rows.unpersist()
     return model, card
 
 
 def saved_model(spark: SparkSession, data_dir: str, name: str = "fare_model") -> PipelineModel:
-    """The saved fare model of ``data_dir``; fitted and saved first if missing."""
-    models = os.path.join(_model_dir(spark, data_dir, name), "model")
+    """The saved model of the present fares of ``data_dir``; fitted and saved first if missing."""
+    models = models_dir(spark, data_dir, name)
     path = storage.latest_version(spark, models, marker=MODEL_MARKER)
     if path is None:
         train_and_save(spark, data_dir, name=name)
@@ -164,7 +166,6 @@ def fare_model_normalized_categories(spark: SparkSession, data_dir: str) -> Data
     try:
         train, test = _split(rows)
         model = fm.fit_fare_model(train, persist=False)
-        fm.check_width(model)
         card = fm.scorecard(train, test, model).collect()
     finally:
         rows.unpersist()

@@ -24,10 +24,12 @@ from pyspark.sql import types as T
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error when none is set."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared checkpoint folder, the same in every session that names it; an
+    error when none is set."""
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and spark.sparkContext.getCheckpointDir():
+        # Spark adds a folder of its own for each session to the one it is given.
+        path = os.path.dirname(spark.sparkContext.getCheckpointDir().rstrip("/"))
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: the jobs need a shared folder "
@@ -39,9 +41,20 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, data_dir: str) -> str:
     """Output folder of ``job`` run over ``data_dir`` (one per input folder)."""
-    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
-    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
-    return os.path.join(shared_dir(spark), "farescope", tag, job)
+    path, fs = _fs(spark, data_dir)
+    return os.path.join(shared_dir(spark), "farescope", _tag(fs.makeQualified(path).toString()), job)
+
+
+def input_state(table: DataFrame, path: str) -> str:
+    """A short name for the files that ``table``, read from ``path``, has now. It
+    changes when files are added, removed or written anew."""
+    root, fs = _fs(table.sparkSession, path)
+    size, changed = fs.getContentSummary(root).getLength(), fs.getFileStatus(root).getModificationTime()
+    return _tag("\n".join([str(size), str(changed), *sorted(table.inputFiles())]))
+
+
+def _tag(text: str) -> str:
+    return hashlib.sha1(text.encode()).hexdigest()[:12]
 
 
 def new_version_path(table_dir: str) -> str:

@@ -190,3 +190,34 @@ def test_normalized_categories_model(spark, data_root):
             names[normal_form_text(n)] = r["carrier_name"]
     for r in rows.collect():
         assert mapped[r["fare_id"]] == names.get(normal_form_text(r["Airline"]), r["Airline"])
+
+
+def test_wide_models_reach_the_optimum_without_gathering(spark, data_root):
+    train = model_jobs.model_rows(spark, os.path.join(data_root, "sf0.001")).where("is_train").coalesce(1).persist()
+    gathered = fm.fit_fare_model(train)
+    spread = fm.fit_fare_model(train, fm.ModelSettings(max_gathered_features=10))
+    assert spread.stages[-1].getSolver() == "l-bfgs"
+    least, reached = (fm.predict(model, train).agg(F.expr("avg(pow(Price - prediction, 2))")).first()[0]
+                      for model in (gathered, spread))
+    assert reached <= 1.01 * least
+    train.unpersist()
+
+
+def test_later_sessions_load_the_model_until_the_fares_change(spark, data_root, tmp_path, monkeypatch):
+    fares = spark.read.parquet(os.path.join(data_root, "sf0.001", "fare_rows.parquet"))
+    table = str(tmp_path / "fare_rows.parquet")
+    fares.write.parquet(table)
+    fitted = model_jobs.saved_model(spark, str(tmp_path))
+
+    # A session that names the same folder gets a new one of its own below it.
+    spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+    fits = []
+    fit = model_jobs.train_and_save
+    monkeypatch.setattr(model_jobs, "train_and_save", lambda *args, **kw: fits.append(args) or fit(*args, **kw))
+    loaded = model_jobs.saved_model(spark, str(tmp_path))
+    assert not fits
+    assert loaded.stages[-1].coefficients == fitted.stages[-1].coefficients
+
+    fares.where("fare_id % 2 = 0").write.mode("append").parquet(table)
+    model_jobs.saved_model(spark, str(tmp_path))
+    assert len(fits) == 1
