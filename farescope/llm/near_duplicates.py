@@ -181,14 +181,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns as they are, but of each class of near
-    duplicates only one with the smallest doc_id; a null id comes last."""
+    duplicates only one with the smallest doc_id; a null id comes last.
+
+    Only the keys of surplus rows are joined with the documents. They are written
+    first, so Spark knows their size and moves whole texts only if they are many."""
     same = _placed(docs).groupBy("class", "doc_id", "text_key").agg(F.count("*").alias("times"))
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "times")).alias("first")
-    kept = same.groupBy("class").agg(first).select("first.doc_id", "first.text_key", "first.times")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = same.groupBy("class").agg(first).select(F.col("first.doc_id").alias("kept_id"), F.col("first.text_key").alias("kept_key"))
+    judged = same.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")), "left")
+    surplus = stored(judged.where("kept_key IS NULL OR times > 1").select(
+        "doc_id", "text_key", F.col("kept_key").isNotNull().alias("repeated")), "surplus-documents")
+
     whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), _text_key().alias("key"))
-    found = whole.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
-    repeated = found.where("times > 1").dropDuplicates(["id", "key"])
-    return found.where("times = 1").unionByName(repeated).select("document.*")
+    same_row = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key"))
+    found = whole.join(surplus, same_row, "left_anti")
+    repeated = surplus.where("repeated")
+    if not repeated.isEmpty():
+        found = found.union(whole.join(repeated, same_row, "left_semi").dropDuplicates(["id", "key"]))
+    return found.select("document.*")
 
 
 def _text_key() -> Column:
