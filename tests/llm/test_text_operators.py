@@ -55,7 +55,7 @@ def test_language_model_base_scores_and_held_out_gain(texts):
     rows = ODD + [(100 + i, " ".join(f"{word} {word}s" for word in random.Random(i).choices(VOCABULARY[:40], k=60))) for i in range(60)]
     table = texts(rows)
     training = table.where("doc_id IS NULL OR doc_id % 4 != 0").selectExpr("text", "coalesce(doc_id % 4 = 1, false) AS held")
-    model = interpolated_lm.fit_interpolated_model(training, vocabulary_words=500)
+    model = interpolated_lm.fit_interpolated_model(training, frequent_words=500)
     found = interpolated_lm.score_texts(table, model, common_pairs=50).collect()
 
     def tokens(text):
@@ -73,6 +73,33 @@ def test_language_model_base_scores_and_held_out_gain(texts):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
+def test_language_model_counts_pairs_of_rare_words(texts):
+    """Scores equal those of a direct count of all pairs, however few words are frequent."""
+    names = [f"w{i}" for i in range(9_000)]  # each is followed by its own partner only
+    rows = [(i, " ".join(f"{name} {name}x" for name in names[i % 30 :: 30])) for i in range(90)]
+    table = texts([*rows, (90, "w1 w1x"), (91, "w1 w2x"), (92, "w1x new")])
+    training = table.where("doc_id < 90").selectExpr("text", "doc_id >= 60 AS held")
+    for frequent_words, common_pairs in ((1 << 19, 1 << 20), (0, 0)):
+        model = interpolated_lm.fit_interpolated_model(training, frequent_words)
+        found = {r.doc_id: r.score for r in interpolated_lm.score_texts(table, model, common_pairs).collect()}
+        assert found[90] > found[91] + 2
+
+        pairs, words = Counter(), Counter()
+        for _, text in rows:
+            tokens = [*text.split(), None]
+            words.update(tokens)
+            pairs.update(zip([None, *tokens], tokens))
+
+        def probability(before, word):
+            share = model.alike / (len(words) + 1) + (1 - model.alike) * words[word] / sum(words.values())
+            weight = model.follow[math.ceil(math.log2(words[before] + 1))]
+            return (1 - weight) * share + weight * pairs[before, word] / max(words[before], 1)
+
+        for row, text in ((0, rows[0][1]), (90, "w1 w1x"), (91, "w1 w2x"), (92, "w1x new")):
+            tokens = [*text.split(), None]
+            assert found[row] == pytest.approx(sum(math.log10(probability(*pair)) for pair in zip([None, *tokens], tokens)))
+
+
 def test_bucket_lengths_are_optimal():
     draw = np.random.default_rng(3)
     for _ in range(60):
