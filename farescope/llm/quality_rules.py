@@ -81,10 +81,11 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     """Statistics and verdict for every row of ``docs`` (doc_id, text, lang, source).
 
     Returns doc_id, the five statistics, base_failed (a fixed rule rejects it),
-    distance (squared, from its peers; null without a measure) and kept. A null
-    text is empty, and fails. Null languages and sources are values of their own.
-    Groups of fewer than ``LEAST_PEERS`` documents are judged together, by language
-    first; where even that gives too few, only the fixed rules count.
+    distance (squared, from its peers; null only if the fixed rules reject every
+    document) and kept. A null text is empty, and fails. Null languages and sources
+    are values of their own. A source with fewer than ``LEAST_PEERS`` documents in a
+    language is judged by all documents of the language, and by those of all
+    languages if the language has too few as well.
     """
     table = docs.select("doc_id", "lang", "source", text_statistics(F.col("text")).alias("stats"))
     failed = fails_fixed_rules(F.col("stats.n_words"), F.col("stats.n_repeat_words"))
@@ -94,27 +95,36 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     judged = table.where("NOT base_failed")
     limits = _robust_estimates(judged)
     joined = table.join(limits, "peers", "left")
-    near = F.col("distance").isNull() | (F.col("distance") <= FARTHEST)
+    near = F.col("distance") <= FARTHEST
     return joined.select("doc_id", "stats.*", "base_failed", _distance().alias("distance")).withColumn("kept", ~F.col("base_failed") & near)
 
 
 def _with_peers(table: DataFrame) -> DataFrame:
-    """Add ``peers``: the language and source, or a wider group if those are few."""
+    """Add ``peers``, the group whose estimate judges a document, and ``member_of``,
+    all groups whose estimates it is part of."""
     language = F.to_json(F.struct("lang"), {"ignoreNullFields": "false"})
     both = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"})
     table = table.withColumns({"language": language, "both": both})
-    sizes = table.where("NOT base_failed").groupBy("both").agg(F.count("*").alias("size"))
-    return table.join(sizes, "both", "left").withColumn(
-        "peers", F.when(F.col("size") >= LEAST_PEERS, F.col("both")).otherwise(F.col("language"))).drop("both", "language", "size")
+    sizes = table.groupBy("language", "both").agg(F.count_if(~F.col("base_failed")).alias("size"))
+    languages = sizes.groupBy("language").agg(F.sum("size").alias("language_size"), F.min("size").alias("least"))
+    groups = stored(sizes.join(languages, "language").drop("language"), "peer-groups")
+    large, large_language = F.col("size") >= LEAST_PEERS, F.col("language_size") >= LEAST_PEERS
+    everything = F.lit("all")
+    members = F.array_compact(F.array(
+        F.when(large, F.col("both")),
+        F.when(large_language & (F.col("least") < LEAST_PEERS), F.col("language")),
+        F.when(F.lit(not groups.where(~large_language).isEmpty()), everything)))
+    return table.join(groups, "both").withColumns({
+        "peers": F.when(large, F.col("both")).when(large_language, F.col("language")).otherwise(everything),
+        "member_of": members}).drop("both", "language", "size", "language_size", "least")
 
 
 def _robust_estimates(table: DataFrame) -> DataFrame:
     """Centre and factored covariance of each group's closest three quarters."""
     names = list(MEASURES)
-    table = table.select("peers", *names)
-    middle = table.groupBy("peers").agg(
-        F.count("*").alias("size"), *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in names))
-    limits = middle.where(F.col("size") >= LEAST_PEERS).select("peers", *(F.col(name)[1].alias(f"m_{name}") for name in names), *(
+    table = table.select(F.explode("member_of").alias("peers"), *names)
+    middle = table.groupBy("peers").agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in names))
+    limits = middle.select("peers", *(F.col(name)[1].alias(f"m_{name}") for name in names), *(
         (F.greatest((F.col(name)[2] - F.col(name)[0]) / 1.35, F.lit(MEASURES[name])) if row == column else F.lit(0.0)).alias(f"l_{row}_{column}")
         for row, name in enumerate(names) for column in range(row + 1)))
     for _ in range(CONCENTRATION_STEPS):

@@ -205,6 +205,22 @@ def test_text_statistics_and_outliers(texts):
     assert all(found[100 + i].kept for i in range(200))
 
 
+def test_small_groups_are_judged_by_wider_ones(texts):
+    def junk(seed):
+        return " ".join(f"{word}%%%" for word in prose(90, seed).split())
+
+    rows = [(i, prose(80 + i % 90, i)) for i in range(300)] + [(300 + i, junk(i)) for i in range(60)]
+    rows += [(400 + i, prose(90, 400 + i)) for i in range(9)] + [(500, junk(500)), (501, "short")]
+    table = texts(rows).withColumns({
+        "source": F.when(F.col("doc_id").between(300, 399), "small").otherwise("web"),
+        "lang": F.when(F.col("doc_id") >= 400, "de").otherwise("en")})
+    found = {r.doc_id: r for r in quality_rules.judge_documents(table).collect()}
+    assert all(r.distance is not None for r in found.values())
+    assert {i for i, r in found.items() if r.kept} == {*range(300), *range(400, 409)}
+    few = quality_rules.judge_documents(table.where("doc_id >= 400")).collect()
+    assert len(few) == 11 and all(r.distance is not None for r in few)
+
+
 def test_quality_scores_on_held_out_texts(texts, spark):
     rows = [(i, prose(60, i) if i % 3 else " ".join(f"{word}$$$" for word in prose(60, i).split())) for i in range(1, 300)]
     table = texts(rows + [(None, None)])
