@@ -19,7 +19,8 @@ import os.path
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,6 +30,7 @@ Turn = tuple[str, str]
 Template = Callable[[Sequence[Turn]], str]
 
 BLOCK_TURNS = 16
+BATCH_CHARS = 4 << 20
 START, END = "<|im_start|>", "<|im_end|>"
 #: Control strings of common chat templates.
 CONTROL_STRINGS = (START, END, "<|system|>", "<|user|>", "<|assistant|>", "<|endoftext|>", "<|eot_id|>", "<s>", "</s>",
@@ -104,7 +106,8 @@ def _format_prefixes(turns: Sequence[Turn], template: Template, learned: str) ->
 
 
 def format_conversations(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
-    """One row per conversation of ``conversations`` (conv_id, turn, role, text).
+    """One row per conversation of ``conversations`` (conv_id, turn, role, text), for
+    any template. Each conversation must fit in memory; `format_blocks` has no such limit.
 
     Returns conv_id, formatted, loss (start and end of each learned text, in code
     points) and rewrites_history. Rows go by turn; of rows that share a turn, all
@@ -126,3 +129,47 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     turn = F.struct("turn", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     grouped = conversations.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
     return grouped.mapInArrow(run, "conv_id long, formatted string, loss array<struct<start:int,end:int>>, rewrites_history boolean")
+
+
+def format_blocks(conversations: DataFrame) -> DataFrame:
+    """Conversations of any length in the library's template, as rows of up to
+    ``BLOCK_TURNS`` turns.
+
+    Returns conv_id, block (from 0 on), formatted and loss (start and end of each learned
+    text in this block's text). The blocks of a conversation lie one after another in one
+    partition, and their texts together are what `format_conversations` gives, with the
+    same order of turns. Only one block at a time is in memory, besides Arrow's batches.
+    """
+    def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str, str]]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                part = batch.slice(start, 256)
+                yield from zip(*(part.column(name).to_pylist() for name in ("conv_id", "role", "text")))
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for conv_id, rows in groupby(turns(batches), itemgetter(0)):
+            for block, some in enumerate(batched(rows, BLOCK_TURNS)):
+                texts, loss, length = [], [], 0
+                for _, role, text in some:
+                    one = format_turns([(role, text)])
+                    loss += [{"start": length + start, "end": length + end} for start, end in one.loss]
+                    texts.append(one.text)
+                    length += len(one.text)
+                yield {"conv_id": conv_id, "block": block, "formatted": "".join(texts), "loss": loss}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([("conv_id", pa.int64()), ("block", pa.int64()), ("formatted", pa.string()),
+                            ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+        ready, length = [], 0
+        for block in blocks(batches):
+            ready.append(block)
+            length += len(block["formatted"])
+            if len(ready) == 256 or length > BATCH_CHARS:
+                yield pa.RecordBatch.from_pylist(ready, schema)
+                ready, length = [], 0
+        if ready:
+            yield pa.RecordBatch.from_pylist(ready, schema)
+
+    rows = conversations.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
+    ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
+    return ordered.mapInArrow(run, "conv_id long, block long, formatted string, loss array<struct<start:int,end:int>>")

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -127,21 +129,33 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(conversations: DataFrame) -> DataFrame:
     """Format conversations, and describe what can be read back from the output:
-    number and digest of the turns, length and digest of the texts under the loss."""
-    def digest(text: str) -> str:
-        return hashlib.sha256(text.encode()).hexdigest()
+    number and digest of the turns, length and digest of the texts under the loss.
+    The digests grow block by block, so a conversation can have any length."""
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 16):
+                yield from batch.slice(start, 16).to_pylist()
+
+    def conversations_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for conv_id, parts in groupby(blocks(batches), itemgetter("conv_id")):
+            n_turns = loss_chars = formatted_chars = 0
+            all_turns, all_learned = hashlib.sha256(), hashlib.sha256()
+            for part in parts:
+                turns = chat_format.read_turns(part["formatted"])
+                learned = "".join(chat_format.unescape(part["formatted"][span["start"] : span["end"]]) for span in part["loss"])
+                all_turns.update("".join(f"{role}\n{text}\n" for role, text in turns).encode())
+                all_learned.update(learned.encode())
+                n_turns += len(turns)
+                loss_chars += len(learned)
+                formatted_chars += len(part["formatted"])
+            yield {"conv_id": conv_id, "n_turns": n_turns, "turns_sha256": all_turns.hexdigest(),
+                   "loss_chars": loss_chars, "loss_sha256": all_learned.hexdigest(), "formatted_chars": formatted_chars}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for row in batch.to_pylist():
-                turns = chat_format.read_turns(row["formatted"])
-                learned = "".join(chat_format.unescape(row["formatted"][span["start"] : span["end"]]) for span in row["loss"])
-                rows.append({"conv_id": row["conv_id"], "n_turns": len(turns),
-                             "turns_sha256": digest("".join(f"{role}\n{text}\n" for role, text in turns)),
-                             "loss_chars": len(learned), "loss_sha256": digest(learned), "formatted_chars": len(row["formatted"])})
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    return chat_format.format_conversations(conversations).mapInArrow(
+        schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
+                            ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+        for rows in batched(conversations_of(batches), 1000):
+            yield pa.RecordBatch.from_pylist(list(rows), schema)
+
+    return chat_format.format_blocks(conversations).mapInArrow(
         describe, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")

@@ -178,6 +178,22 @@ def test_conversation_digests(spark):
     assert found[None].n_turns == 1
 
 
+def test_long_conversations_are_never_one_row(spark):
+    made_up = [(conv_id, turn, ("user", "assistant", None)[turn % 3], f"</s> {turn}") for conv_id, turns in ((1, 3_000), (None, 500), (2, 5)) for turn in range(turns)]
+    table = spark.createDataFrame(made_up[::-1], "conv_id long, turn long, role string, text string")
+    whole = {r.conv_id: r for r in chat_format.format_conversations(table).collect()}
+    blocks = chat_format.format_blocks(table).collect()
+    assert max(r.formatted.count(chat_format.START) for r in blocks) == chat_format.BLOCK_TURNS
+    digests = {r.conv_id: r for r in conversation_digests(table).collect()}
+    for conv_id, row in whole.items():
+        mine = sorted((r for r in blocks if r.conv_id == conv_id), key=lambda r: r.block)
+        assert "".join(r.formatted for r in mine) == row.formatted
+        learned = [r.formatted[span.start : span.end] for r in mine for span in r.loss]
+        assert learned == [row.formatted[span.start : span.end] for span in row.loss]
+        assert digests[conv_id].loss_sha256 == hashlib.sha256(chat_format.unescape("".join(learned)).encode()).hexdigest()
+    assert "CollectList" not in (plan := conversation_digests(table)._jdf.queryExecution().toString()) and "collect_list" not in plan
+
+
 def test_near_duplicates_join_edited_copies_only(texts):
     base = [prose(300, seed) for seed in range(6)]
 
