@@ -8,6 +8,10 @@ above it vote, by their length, for the part of the page that holds them; the
 main text is every line of that part, short ones too, but for what its elements
 mark as furniture: navigation, headers, footers, sidebars, notices, adverts,
 forms, scripts, styles and comments of readers.
+
+Forms and the words in a class, id or role are hints only, since themes also put
+them on what wraps the article. An element does not count as furniture for a hint
+if it holds the page's main element, all its articles, or most of its running text.
 """
 
 from __future__ import annotations
@@ -31,32 +35,47 @@ BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 #: Elements whose text is not shown or never part of an article.
 FURNITURE = frozenset(
-    "aside button canvas datalist dialog footer form head iframe menu nav noscript object script select style svg template textarea title".split())
+    "aside button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark furniture.
+#: Words in a class, id or role that mark furniture, unless they say what an element has or lacks.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|complementary|contentinfo|cookies?|consent|disqus|footer|"
+    r"(?:^|[\s_-])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|complementary|contentinfo|cookies?|consent|disqus|footer|"
     r"masthead|menu|nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|replies|respond|search|share|sharing|"
     r"sidebar|site-?header|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.IGNORECASE)
+#: Words that mark what readers wrote, which is never the article, however long.
+REMARKS = re.compile(r"(?:^|[\s_-])(?<!\bno-)(?<!\bhas-)(?<!\bwith-)(?:comments?|comment-?list|disqus|replies|respond)(?:$|[\s_-])", re.IGNORECASE)
 _SPACE = re.compile(r"\s+")
 
 
 @dataclass
 class Part:
-    """An open element: its name, its place in the page, and whether it is furniture."""
+    """An open element: its name, its place in the page, whether it is furniture, and
+    the innermost hint around it (-1 for none)."""
 
     tag: str
     number: int
     hidden: bool
+    hint: int
+
+
+@dataclass
+class Hint:
+    """An element that may be furniture: the hint around it, whether it is marked as
+    remarks of readers, and what it holds."""
+
+    outer: int
+    remarks: bool
+    articles: int = 0
+    has_main: bool = False
 
 
 @dataclass
 class Line:
-    """One block of text with the elements around it, outermost first."""
+    """One block of text with the elements around it, outermost first. Each piece has its
+    text, the number of tags before it, and its innermost hint."""
 
     parts: tuple[int, ...]
-    text: list[str] = field(default_factory=list)
-    tags: int = 0
+    pieces: list[tuple[str, int, int]] = field(default_factory=list)
 
 
 class LineParser(HTMLParser):
@@ -67,6 +86,8 @@ class LineParser(HTMLParser):
         self.open: list[Part] = []
         self.lines: list[Line] = []
         self.names: list[str] = []
+        self.hints: list[Hint] = []
+        self.articles = 0
         self.tags = 0
         self.fresh = True
 
@@ -83,14 +104,28 @@ class LineParser(HTMLParser):
                 self._close("p")
             if tag in ("li", "td", "th", "tr", "dt", "dd") and self._inside(tag):
                 self._close(tag)
-        marked = any(name in ("class", "id", "role") and value and MARKS.search(value) for name, value in attrs)
+        values = [value for name, value in attrs if name in ("class", "id", "role") and value]
         content = tag in ("html", "body", "main", "article")
         header = tag == "header" and not any(part.tag == "article" for part in self.open)
-        hidden = (bool(self.open) and self.open[-1].hidden) or tag in FURNITURE or header or (marked and not content) or any(
-            name == "hidden" for name, _ in attrs)
-        self.open.append(Part(tag, len(self.names), hidden))
+        hidden = (bool(self.open) and self.open[-1].hidden) or tag in FURNITURE or header or any(name == "hidden" for name, _ in attrs)
+        hint = self.open[-1].hint if self.open else -1
+        if not hidden and content:
+            self._note_content(tag, hint, any(map(REMARKS.search, values)))
+        elif not hidden and (tag == "form" or any(map(MARKS.search, values))):
+            self.hints.append(Hint(hint, any(map(REMARKS.search, values))))
+            hint = len(self.hints) - 1
+        self.open.append(Part(tag, len(self.names), hidden, hint))
         self.names.append(tag)
 
+    def _note_content(self, tag: str, hint: int, remarks: bool) -> None:
+        """Tell all hints around a main element or an article that they hold it."""
+        article = tag == "article" and not remarks
+        self.articles += article
+        while (article or tag == "main") and hint >= 0:
+            self.hints[hint].articles += article
+            self.hints[hint].has_main |= tag == "main"
+            hint = self.hints[hint].outer
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
         if tag not in VOID and tag not in BLOCKS:
@@ -130,10 +165,44 @@ class LineParser(HTMLParser):
                 return
             self.lines.append(Line(tuple(part.number for part in self.open if part.tag in BLOCKS)))
             self.fresh = False
-        self.lines[-1].text.append(data)
-        self.lines[-1].tags += self.tags
+        self.lines[-1].pieces.append((data, self.tags, self.open[-1].hint if self.open else -1))
         self.tags = 0
 
+    def furniture(self) -> list[bool]:
+        """For each hint, whether its element or one around it is furniture."""
+        lengths = [0] * len(self.hints)
+        lines = _visible(self.lines, [False] * len(self.hints))
+        running = content_lines(np.array([len(text) for _, text, _ in lines]), np.array([tags for _, _, tags in lines])) if lines else []
+        total = 0
+        for (line, _, _), content in zip(lines, running):
+            for data, _, hint in line.pieces if content else ():
+                length = len(data.strip())
+                total += length
+                while hint >= 0:
+                    lengths[hint] += length
+                    hint = self.hints[hint].outer
+        found: list[bool] = []
+        for hint, length in zip(self.hints, lengths):
+            holds = hint.has_main or (self.articles > 0 and hint.articles == self.articles) or (2 * length > total and not hint.remarks)
+            found.append(not holds or (hint.outer >= 0 and found[hint.outer]))
+        return found
+
+
+def _visible(lines: list[Line], furniture: list[bool]) -> list[tuple[Line, str, int]]:
+    """Lines with text outside furniture: the line, that text, and the tags before it."""
+    found, waiting = [], 0
+    for line in lines:
+        texts, tags = [], 0
+        for data, before, hint in line.pieces:
+            waiting += before
+            if hint < 0 or not furniture[hint]:
+                texts.append(data)
+                tags, waiting = tags + waiting, 0
+        text = _SPACE.sub(" ", "".join(texts)).strip()
+        if text:
+            found.append((line, text, tags))
+    return found
+
 
 def content_lines(lengths: np.ndarray, tags: np.ndarray) -> np.ndarray:
     """Which lines belong to running text, by smoothed text-to-tag ratio."""
@@ -156,18 +225,17 @@ def main_text(html: str | None) -> str:
     parser = LineParser()
     parser.feed(html or "")
     parser.close()
-    texts = [_SPACE.sub(" ", "".join(line.text)).strip() for line in parser.lines]
-    lines = [(line, text) for line, text in zip(parser.lines, texts) if text]
+    lines = _visible(parser.lines, parser.furniture())
     if not lines:
         return ""
-    lengths = np.array([len(text) for _, text in lines])
-    chosen = content_lines(lengths, np.array([line.tags for line, _ in lines]))
+    lengths = np.array([len(text) for _, text, _ in lines])
+    chosen = content_lines(lengths, np.array([tags for _, _, tags in lines]))
     votes: Counter[int] = Counter()
-    for (line, _), length, content in zip(lines, lengths.tolist(), chosen.tolist()):
+    for (line, _, _), length, content in zip(lines, lengths.tolist(), chosen.tolist()):
         if content:
             votes.update({part: length for part in line.parts})
     region = _region(parser.names, votes, int(lengths[chosen].sum()))
-    return "\n".join(text for line, text in lines if region is None or region in line.parts)
+    return "\n".join(text for line, text, _ in lines if region is None or region in line.parts)
 
 
 def _region(names: list[str], votes: Counter[int], total: int) -> int | None:

@@ -134,6 +134,17 @@ def test_main_text_leaves_furniture_out():
         assert isinstance(html_content.main_text(odd), str)
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="site-content no-sidebar"', 'div class="content has-sidebar"', 'div class="elementor-widget elementor-widget-text-editor"',
+    'div class="widget"', "form"])
+@pytest.mark.parametrize("inner", ["article", "div"])
+def test_marked_wrappers_keep_their_article(wrapper, inner):
+    text = prose(120, 6)
+    page = (f"<body><nav>Home</nav><{wrapper}><{inner}><p>{text}</p><div class=share>Share</div></{inner}></{wrapper.split()[0]}>"
+            f"<div class=comments><article class=comment><p>{prose(60, 7)}</p></article></div><form><p>Your name</p></form></body>")
+    assert html_content.main_text(page) == text
+
+
 def test_secrets_match_their_patterns_and_formats_generalise(texts):
     draw = random.Random(9)
     keys = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(80)]  # made up, as all keys here
