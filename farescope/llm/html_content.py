@@ -5,9 +5,10 @@ its text length and the number of tags in it; their ratio, smoothed over the
 neighbouring lines with a Gaussian, is high in running text and low in menus and
 other furniture. Two-means clustering sets the threshold between both. The lines
 above it vote, by their length, for the part of the page that holds them; the
-main text is every line of that part, short ones too, but for what its elements
-mark as furniture: navigation, headers, footers, sidebars, notices, adverts,
-forms, scripts, styles and comments of readers.
+main text is every line of that part, short ones too, and the running text,
+headings and paragraphs beside it, but for what its elements mark as furniture:
+navigation, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
+comments of readers.
 
 Forms and the words in a class, id or role are hints only, since themes also put
 them on what wraps the article. An element does not count as furniture for a hint
@@ -36,6 +37,8 @@ BLOCKS = frozenset(
 #: Elements whose text is not shown or never part of an article.
 FURNITURE = frozenset(
     "aside button canvas datalist dialog footer head iframe menu nav noscript object script select style svg template textarea title".split())
+#: Elements of running text and its headings, which belong to the main text wherever they are.
+PROSE = frozenset("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Words in a class, id or role that mark furniture, unless they say what an element has or lacks.
 MARKS = re.compile(
@@ -235,7 +238,8 @@ def main_text(html: str | None) -> str:
         if content:
             votes.update({part: length for part in line.parts})
     region = _region(parser.names, votes, int(lengths[chosen].sum()))
-    return "\n".join(text for line, text, _ in lines if region is None or region in line.parts)
+    return "\n".join(text for (line, text, _), content in zip(lines, chosen.tolist())
+                     if region is None or content or region in line.parts or any(parser.names[part] in PROSE for part in line.parts))
 
 
 def _region(names: list[str], votes: Counter[int], total: int) -> int | None:

@@ -145,6 +145,16 @@ def test_marked_wrappers_keep_their_article(wrapper, inner):
     assert html_content.main_text(page) == text
 
 
+def test_text_beside_the_main_part_stays():
+    one, other = prose(150, 8), prose(100, 9)
+    menu = "<ul><li><a href=/>Home</a></li><li><a href=/a>About</a></li></ul>"
+    for page, expected in (
+            (f"<h1>Title</h1><p>short lead</p><div>{one}</div>", f"Title\nshort lead\n{one}"),
+            (f"<main><h1>Title</h1><article><p>{one}</p></article></main>", f"Title\n{one}"),
+            (f"<article><p>{one}</p></article><article><p>{other}</p></article>", f"{one}\n{other}")):
+        assert html_content.main_text(f"<body>{menu}{page}</body>") == expected
+
+
 def test_secrets_match_their_patterns_and_formats_generalise(texts):
     draw = random.Random(9)
     keys = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(80)]  # made up, as all keys here
