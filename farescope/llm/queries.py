@@ -26,6 +26,7 @@ from farescope.llm import (
     personal_data,
     quality_classifier,
     quality_rules,
+    simhash,
 )
 from farescope.llm.quality_classifier import in_fold
 
@@ -78,6 +79,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates.near_duplicate_classes(read(spark, data_dir, "documents"))
 
 
+def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fingerprint of every document and the smallest id among those linked to it."""
+    return simhash.near_duplicate_components(read(spark, data_dir, "documents"))
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether rules and peers let it pass."""
     return quality_rules.judge_documents(read(spark, data_dir, "documents")).select(
