@@ -27,6 +27,7 @@ from farescope.llm import (
     quality_classifier,
     quality_rules,
     simhash,
+    whitening,
 )
 from farescope.llm.quality_classifier import in_fold
 
@@ -84,6 +85,17 @@ def fingerprint_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_components(read(spark, data_dir, "documents"))
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading whitened components of every embedding, and how well they fit."""
+    whole = whitening.whole_vectors(read(spark, data_dir, "embeddings"))
+    model = whitening.fit_whitening(whole)
+    found = whitening.whiten(whole, model)
+    shares = [variance / model.total if model.total else None for variance in model.variances] if model else []
+    return found.select("vec_id", "component", F.lit(model.rows if model else None).cast("long").alias("n"), "deviation", "whitened",
+                        F.get(F.array(*map(F.lit, shares)).cast("array<double>"), F.col("component") - 1).alias("explained"),
+                        F.lit(model.error if model else None).cast("double").alias("identity_error"))
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text statistics of every document and whether rules and peers let it pass."""
     return quality_rules.judge_documents(read(spark, data_dir, "documents")).select(
