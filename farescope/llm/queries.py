@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from farescope.llm import (
     length_buckets,
     near_duplicates,
     personal_data,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     simhash,
@@ -177,3 +179,42 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
 
     return chat_format.format_blocks(conversations).mapInArrow(
         describe, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+
+
+def conversation_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """The nodes of the conversations' trie, with a digest of those that end at each."""
+    nodes, endings = prefix_trie.prefix_trie(turns, conv_ids)
+    nothing = F.lit(hashlib.sha256(b"").hexdigest())
+    return nodes.join(_digests(endings), "ends_conv_id", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("sha256", nothing).alias("ends_sha256"))
+
+
+def _digests(endings: DataFrame) -> DataFrame:
+    """For each ends_conv_id, the digest of its conv_ids, ascending and joined by commas.
+
+    Ids are joined in pieces wherever the sorted rows lie, and only the pieces of one
+    list meet, as a stream."""
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends, ids = batch.column("ends_conv_id").to_numpy(), batch.column("conv_id").to_pylist()
+            starts = [0, *(np.flatnonzero(np.diff(ends)) + 1).tolist()] if ids else []
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ends[starts]), pa.array([ids[start] for start in starts], pa.int64()),
+                 pa.array([",".join(map(str, ids[start:end])) for start, end in zip(starts, [*starts[1:], len(ids)])], pa.string())],
+                ["ends_conv_id", "first", "ids"])
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch.column("ends_conv_id").to_pylist(), batch.column("ids").to_pylist()))
+        def digest(parts: Iterator[tuple[int, str]]) -> str:
+            whole = hashlib.sha256(next(parts)[1].encode())
+            for _, ids in parts:
+                whole.update(f",{ids}".encode())
+            return whole.hexdigest()
+
+        for some in batched(((end, digest(parts)) for end, parts in groupby(rows, itemgetter(0))), 10_000):
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*some)], ["ends_conv_id", "sha256"])
+
+    order = ["ends_conv_id", "conv_id"]
+    joined = endings.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pieces, "ends_conv_id long, first long, ids string")
+    return joined.repartition("ends_conv_id").sortWithinPartitions("ends_conv_id", "first").mapInArrow(digests, "ends_conv_id long, sha256 string")
