@@ -1,8 +1,8 @@
 """Text normal forms used to match spellings against the carrier and city lists.
 
 Spark SQL has no Unicode normalisation, so the normal form runs as a vectorised
-pandas UDF. Callers apply it to distinct values only (after an aggregation),
-so the Python work grows with the number of spellings, not with the rows.
+pandas UDF. It works on the distinct values of each batch, so the Python work grows
+with the number of spellings rather than with the rows.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ def normal_form_text(value: str | None) -> str | None:
 @F.pandas_udf(T.StringType())
 def normal_form(values: pd.Series) -> pd.Series:
     """Column version of :func:`normal_form_text` (Arrow batches)."""
-    return values.map(normal_form_text, na_action="ignore")
+    return values.map({value: normal_form_text(value) for value in values.unique()})
 
 
 def normal_form_col(c: Column | str) -> Column:

@@ -120,22 +120,24 @@ def _after_last_delete(field: str) -> Column:
     return entry.isNotNull() & (last_delete.isNull() | (entry_key > last_delete))
 
 
-def apply_correction_summary(curated: DataFrame, summary: DataFrame) -> DataFrame:
-    """Merge per-fare correction summaries into a curated table keyed by fare_id.
+def with_corrections(curated: DataFrame, summary: DataFrame, how: str) -> DataFrame:
+    """Rows of a curated table with their correction summaries merged in, and is_deleted.
 
-    A fare whose last correction is a delete is removed. Otherwise Price and
-    Total_Stops take the last non-null value among the corrections after its
-    last delete; other columns keep their values. Summaries of fare_ids absent
-    from the curated table insert nothing (left join from the curated side).
+    A fare whose last correction is a delete is marked. Otherwise Price and Total_Stops
+    take the last non-null value among the corrections after its last delete; other
+    columns keep their values. ``how`` is 'left' for all fares or 'inner' for those with
+    a summary; summaries of fare_ids absent from the curated table insert nothing.
     """
-    merged = curated.join(summary, "fare_id", "left")
-    deleted = F.coalesce(F.col("last_any")["is_delete"], F.lit(False))
+    merged = curated.join(summary, "fare_id", how)
     price = F.when(_after_last_delete("last_price"), F.col("last_price")["value"]).otherwise(F.col("Price"))
     stops = F.when(_after_last_delete("last_stops"), F.col("last_stops")["value"]).otherwise(F.col("Total_Stops"))
-    return (merged.where(~deleted)
-            .withColumn("Price", price)
-            .withColumn("Total_Stops", stops)
-            .select(*curated.columns))
+    return (merged.withColumns({"Price": price, "Total_Stops": stops})
+            .select(*curated.columns, F.coalesce(F.col("last_any")["is_delete"], F.lit(False)).alias("is_deleted")))
+
+
+def apply_correction_summary(curated: DataFrame, summary: DataFrame) -> DataFrame:
+    """A curated table after merging per-fare correction summaries; deleted fares go."""
+    return with_corrections(curated, summary, "left").where("NOT is_deleted").drop("is_deleted")
 
 
 def apply_fare_corrections(curated: DataFrame, fare_corrections: DataFrame) -> DataFrame:

@@ -22,6 +22,24 @@ def _names(lookup: DataFrame, id_col: str, name_col: str) -> DataFrame:
             .groupBy("norm").agg(F.min(id_col).alias(id_col)))
 
 
+def with_ids(rows: DataFrame, lookup: DataFrame, id_col: str, name_col: str, columns: dict[str, str]) -> DataFrame:
+    """``rows`` with the id that each spelling stands for; NULL for a NULL or unknown one.
+
+    ``columns`` maps columns of spellings to the columns that get their ids. Rows stay
+    where they are: only the fixed list of names travels.
+    """
+    names = _names(lookup, id_col, name_col)
+    out = rows.withColumns({f"_norm_{alias}": normal_form_col(column) for column, alias in columns.items()})
+    for alias in columns.values():
+        out = out.join(F.broadcast(names.withColumnsRenamed({"norm": f"_norm_{alias}", id_col: alias})), f"_norm_{alias}", "left")
+    return out.drop(*(f"_norm_{alias}" for alias in columns.values()))
+
+
+def with_city_ids(rows: DataFrame, cities: DataFrame) -> DataFrame:
+    """``rows`` with source_city_id and destination_city_id of Source and Destination."""
+    return with_ids(rows, cities, "city_id", "city_name", {"Source": "source_city_id", "Destination": "destination_city_id"})
+
+
 def _value_counts(fare_rows: DataFrame, fare_requests: DataFrame,
                   fare_cols: list[str], request_cols: list[str]) -> DataFrame:
     """(raw_value, n_fares, n_requests) over the given columns.
@@ -82,6 +100,38 @@ def unmatched_category_values(fare_rows: DataFrame, fare_requests: DataFrame,
     return out
 
 
+#: Most edits between a spelling and the name that is suggested for it.
+MOST_EDITS = 2
+
+
+def suggest_name_matches(unmatched: DataFrame, carriers: DataFrame, cities: DataFrame) -> DataFrame:
+    """The carrier or city that each unmatched spelling was probably meant to be.
+
+    ``unmatched`` holds column and raw_value. distance is the fewest single-character edits
+    from the spelling's normal form to any name or alias. A name is suggested when that
+    is at most two and no other carrier or city is as near. Equal normal forms are
+    compared once, with a list that has a fixed number of names.
+    """
+    def named(lookup: DataFrame, id_col: str, name_col: str, columns: list[str]) -> DataFrame:
+        one = _names(lookup, id_col, name_col).join(lookup.select(id_col, name_col), id_col)
+        names = one.agg(F.collect_list(F.struct("norm", F.col(id_col).alias("id"), F.col(name_col).alias("name"))).alias("names"))
+        return names.select(F.explode(F.array(*map(F.lit, columns))).alias("column"), "names")
+
+    names = named(carriers, "carrier_id", "carrier_name", ["Airline"]).unionByName(
+        named(cities, "city_id", "city_name", ["Source", "Destination"]))
+    spellings = unmatched.select("column", "raw_value", normal_form_col("raw_value").alias("norm"))
+    forms = spellings.select("column", "norm").distinct().join(F.broadcast(names), "column")
+    edits = F.transform("names", lambda name: F.levenshtein(F.col("norm"), name["norm"]))
+    nearest = forms.withColumn("edits", edits).withColumn("distance", F.array_min("edits")).select(
+        "column", "norm", "distance",
+        F.array_distinct(F.transform(F.filter(F.arrays_zip("names", "edits"), lambda one: one["edits"] == F.col("distance")),
+                                     lambda one: F.struct(one["names"]["id"].alias("id"), one["names"]["name"].alias("name")))).alias("nearest"))
+    clear = (F.col("distance") <= MOST_EDITS) & (F.size("nearest") == 1)
+    return spellings.join(nearest, ["column", "norm"]).select(
+        "column", "raw_value", "distance", F.when(clear, F.get("nearest", F.lit(0))["id"]).alias("suggested_id"),
+        F.when(clear, F.get("nearest", F.lit(0))["name"]).alias("suggested_name"))
+
+
 def carrier_spend_normalized(prepared: DataFrame, carriers: DataFrame) -> DataFrame:
     """Fares and spending per carrier once airline spellings are mapped to
     the carrier list; spellings that match no carrier form the NULL group."""

@@ -93,6 +93,14 @@ def dashboard_series(prepared: DataFrame, k: int = 10) -> DataFrame:
                                  "month", "Destination", "dep_hour")
            .agg(F.sum("Price").alias("spend"), F.count("*").alias("n"),
                 F.grouping_id().alias("gid")))
+    return number_panels(agg, k)
+
+
+def number_panels(agg: DataFrame, k: int, per: tuple[str, ...] = ()) -> DataFrame:
+    """Name, order and number the dashboard's groups, apart for each value of ``per``.
+
+    ``agg`` has month, Destination, dep_hour, spend, n and gid, whose last three bits
+    tell which of the three columns are rolled up."""
     # grouping_id bits: month 4, Destination 2, dep_hour 1 (1 = rolled up).
     panel = (F.when(F.col("gid") == 3, F.lit("monthly_spending"))
              .when(F.col("gid") == 5, F.lit("top_destinations"))
@@ -106,13 +114,13 @@ def dashboard_series(prepared: DataFrame, k: int = 10) -> DataFrame:
     ]
     numbered = (agg.withColumn("panel", panel)
                 .withColumn("position", F.row_number().over(
-                    Window.partitionBy("panel").orderBy(*order))))
+                    Window.partitionBy(*per, "panel").orderBy(*order))))
     x = (F.when(is_month, F.col("month").cast("string"))
          .when(is_hour, F.col("dep_hour").cast("string"))
          .otherwise(F.col("Destination")))
     y = F.when(is_month, F.col("spend")).otherwise(F.col("n").cast("double"))
     return (numbered.where((F.col("panel") != "top_destinations") | (F.col("position") <= k))
-            .select("panel", F.col("position").cast("int").alias("position"),
+            .select(*per, "panel", F.col("position").cast("int").alias("position"),
                     x.alias("x"), y.alias("y")))
 
 
