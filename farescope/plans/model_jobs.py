@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farescope.functions import fares as ff
-from farescope.operators import curation, lookups
+from farescope.operators import curation, lookups, model_checks
 from farescope.operators import fare_model as fm
-from farescope.operators.prepare import prepare_fares, request_features
+from farescope.operators.prepare import journey_features, prepare_fares, request_features
 from farescope.plans.fare_jobs import corrected_fares, deduped_fares
 from farescope.sources import storage
 from farescope.sources.tables import CATEGORY_COLUMNS, read_table, table_path
@@ -200,6 +200,25 @@ def request_unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("request_id", "column", "value"))
 
 
+def fare_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fare model's error in every quarter, when fitted on the fares received before it."""
+    prepared = prepare_fares(deduped_fares(spark, data_dir), {"received_at": F.col("received_at")})
+    return model_checks.backtest(curation.usable_for_model(prepared))
+
+
+def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's quote requests have drifted from the fares the model was trained on."""
+    train, _ = _split(model_rows(spark, data_dir))
+    requests = read_table(spark, data_dir, "fare_requests")
+    features = journey_features(requests, key="requested_at")
+    return model_checks.request_feature_drift(train, features)
+
+
+def fare_model_tree_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved linear fare model against tree models on the same training and test fares."""
+    return model_checks.tree_comparison(saved_model(spark, data_dir), *_split(model_rows(spark, data_dir)))
+
+
 def fare_model_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean held-out RMSE over three folds for each penalty setting.
 
