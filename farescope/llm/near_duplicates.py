@@ -34,6 +34,8 @@ SKETCHES = 16
 SKETCH_SHINGLES = 3
 SIMILARITY = 0.8
 FIRST_BLOCK = 4
+#: The most entries of a table that tells which rows may have a partner in a join.
+SLOTS = 1 << 20
 _MOST = np.uint64(2**64 - 1)
 
 
@@ -181,14 +183,32 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
 def keep_one_of_each_class(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, all columns as they are, but of each class of near
-    duplicates only one with the smallest doc_id; a null id comes last."""
+    duplicates only one with the smallest doc_id; a null id comes last.
+
+    Documents that surely have no duplicate stay where they are; only others are shuffled."""
     same = _placed(docs).groupBy("class", "doc_id", "text_key").agg(F.count("*").alias("times"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key", "times")).alias("first")
-    kept = same.groupBy("class").agg(first).select("first.doc_id", "first.text_key", "first.times")
+    kept = stored(same.groupBy("class").agg(first, F.sum("times").alias("rows")), "kept-texts")
+    larger = same.join(kept.where("rows > 1").select("class"), "class")
+    marked = _slots(larger, "doc_id", "text_key")
     whole = docs.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), _text_key().alias("key"))
-    found = whole.join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
+    whole = whole.withColumn("slot", _slot("id", "key"))
+    kept = kept.select("first.doc_id", "first.text_key", "first.times")
+    found = whole.join(marked, "slot").join(kept, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("key") == F.col("text_key")))
     repeated = found.where("times > 1").dropDuplicates(["id", "key"])
-    return found.where("times = 1").unionByName(repeated).select("document.*")
+    alone = whole.join(marked, "slot", "left_anti").select("document.*")
+    return alone.unionByName(found.where("times = 1").select("document.*")).unionByName(repeated.select("document.*"))
+
+
+def _slot(*key: str) -> Column:
+    return F.pmod(F.xxhash64(*key), F.lit(SLOTS))
+
+
+def _slots(rows: DataFrame, *key: str) -> DataFrame:
+    """The slots of all keys of ``rows``. Rows of another table with any other slot have no
+    partner here, so they need not be shuffled for a join. There are `SLOTS` at most,
+    whatever the number of rows, so each task can have them all."""
+    return F.broadcast(rows.select(_slot(*key).alias("slot")).distinct())
 
 
 def _text_key() -> Column:
@@ -206,8 +226,9 @@ def _placed(docs: DataFrame) -> DataFrame:
     sketches = groups.select("row", F.explode("sketches").alias("sketch"))
     shared = sketches.groupBy("sketch").agg(F.min("row").alias("leader"), F.count("*").alias("texts")).where("texts > 1")
     candidates = stored(sketches.join(shared.select("sketch", "leader"), "sketch"), "shared-sketches")
-    members = candidates.select("row").distinct()
-    texts = stored(sketched.select("row", "shingles").join(members, "row"), "candidate-texts")
+    members = stored(candidates.select("row").distinct(), "rows-that-share-sketches")
+    likely = sketched.select("row", "shingles", _slot("row").alias("slot")).join(_slots(members, "row"), "slot", "left_semi").drop("slot")
+    texts = stored(likely.join(members, "row"), "candidate-texts")
     classes = stored(members.select("row", F.col("row").alias("class")), "text-classes")
 
     pairs = candidates.where("row != leader").select(F.col("leader").alias("one"), F.col("row").alias("other"))
