@@ -66,22 +66,23 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_texts: int = SA
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_texts)
     )
     found = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").mapInArrow(
-        _sample_features, "doc_id long, good boolean, features binary")
-    rows = sorted(found.toArrow().to_pylist(), key=lambda row: (hash((row["doc_id"], 7)), row["features"]))
-    return _follow_the_regularised_leader([(np.frombuffer(r["features"], np.uint32), r["good"]) for r in rows])
+        _sample_features, "doc_id long, good boolean, features binary, times binary")
+    rows = sorted(found.toArrow().to_pylist(), key=lambda row: (hash((row["doc_id"], 7)), row["features"], row["times"]))
+    return _follow_the_regularised_leader([(np.frombuffer(r["features"], np.uint32), np.frombuffer(r["times"], np.uint32), r["good"]) for r in rows])
 
 
 def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text's distinct features and how often it has them, which bounds its size."""
     for batch in W.small_batches(batches):
         features, counts = text_features(batch.column("text"))
         ends = np.cumsum(counts)
-        parts = [features[end - count : end].tobytes() for end, count in zip(ends, counts)]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("good"), pa.array(parts, pa.binary())], ["doc_id", "good", "features"])
+        parts = [np.unique(features[end - count : end], return_counts=True) for end, count in zip(ends, counts)]
+        columns = (pa.array([part[number].astype(np.uint32).tobytes() for part in parts], pa.binary()) for number in (0, 1))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("good"), *columns], ["doc_id", "good", "features", "times"])
 
 
 def _follow_the_regularised_leader(
-    texts: list[tuple[np.ndarray, bool]], passes: int = 4, rate: float = 0.3, l1: float = 0.02, l2: float = 0.5
+    texts: list[tuple[np.ndarray, np.ndarray, bool]], passes: int = 4, rate: float = 0.3, l1: float = 0.02, l2: float = 0.5
 ) -> QualityModel:
     size = (1 << FEATURE_BITS) + 1  # the last feature is the one of all texts
     leader, squares = np.zeros(size), np.zeros(size)
@@ -90,13 +91,10 @@ def _follow_the_regularised_leader(
         z = leader[at]
         return -np.sign(z) * np.maximum(np.abs(z) - l1, 0) / ((1 + np.sqrt(squares[at])) / rate + l2)
 
-    prepared = []
-    for features, good in texts:
-        at, times = np.unique(features, return_counts=True)
-        values = np.append(times / np.sqrt(max(len(features), 1)), 1.0)
-        prepared.append((np.append(at, size - 1), values, float(good)))
     for _ in range(passes):
-        for at, values, good in prepared:
+        for features, times, good in texts:
+            at = np.append(features, size - 1).astype(np.int64)
+            values = np.append(times / np.sqrt(max(times.sum(), 1)), 1.0)
             now = weights(at)
             error = 1 / (1 + np.exp(-np.clip(now @ values, -30, 30))) - good
             step = error * values
