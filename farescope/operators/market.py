@@ -135,6 +135,45 @@ def record_low_fares(fares: DataFrame, lows: DataFrame) -> tuple[DataFrame, Data
     return records.select("fare_id", *ROUTE, "received_at", "Price", "previous_low"), new_lows
 
 
+def carrier_route_price_index(fares: DataFrame, carriers: DataFrame) -> DataFrame:
+    """How each carrier's fares compare with those of all carriers on the same routes.
+
+    ``fares`` holds carrier_id, the two city ids, journey_date and Price. In each month and
+    on each route, a carrier's mean fare is divided by the mean of all fares; price_index is
+    the plain mean of these ratios over the n_routes routes that have one, so a busy route
+    counts like any other. A null carrier is one of its own. Fares without a route or a
+    date are left out, and so are routes whose mean isn't above zero. Fares are summed
+    before anything is compared.
+    """
+    period = ["year", "month"]
+    summed = (fares.where(F.col("journey_date").isNotNull() & F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull())
+              .groupBy(F.year("journey_date").alias("year"), F.month("journey_date").alias("month"), *ROUTE, "carrier_id")
+              .agg(F.sum("Price").alias("spend"), F.count("*").alias("n")))
+    all_carriers = Window.partitionBy(*period, *ROUTE)
+    usual = F.sum("spend").over(all_carriers) / F.sum("n").over(all_carriers)
+    ratios = summed.withColumn("usual", usual).where("usual > 0").withColumn("ratio", F.col("spend") / F.col("n") / F.col("usual"))
+    return (ratios.groupBy(*period, "carrier_id").agg(F.count("*").alias("n_routes"), F.avg("ratio").alias("price_index"))
+            .join(F.broadcast(carriers.select("carrier_id", "carrier_name")), "carrier_id", "left")
+            .select(*period, "carrier_id", "carrier_name", "n_routes", "price_index"))
+
+
+def advance_purchase_prices(fares: DataFrame) -> DataFrame:
+    """How fares compare with the usual price of their route, by weeks before the journey.
+
+    ``fares`` holds the two city ids, journey_date, received_date and Price. weeks_ahead is 0
+    in the last week before the journey and negative for fares received after it.
+    median_ratio is the exact median of Price over the median Price of the route. Fares
+    without a route or a date are left out, and so are routes whose median isn't above
+    zero. The medians keep every distinct value of their group in memory.
+    """
+    known = fares.where(F.col("journey_date").isNotNull() & F.col(ROUTE[0]).isNotNull() & F.col(ROUTE[1]).isNotNull())
+    # one row for each pair of the listed cities
+    usual = known.groupBy(*ROUTE).agg(F.median("Price").alias("usual")).where("usual > 0")
+    weeks = F.floor(F.datediff("journey_date", "received_date") / 7).cast("int")
+    return (known.join(F.broadcast(usual), ROUTE).groupBy(weeks.alias("weeks_ahead"))
+            .agg(F.count("*").alias("n_fares"), F.median(F.col("Price") / F.col("usual")).alias("median_ratio")))
+
+
 def destination_spend_forecast(fares: DataFrame, cities: DataFrame, first_received, last_received, months_ahead: int = 12) -> DataFrame:
     """Monthly spending on journeys to each city in the months after the history.
 

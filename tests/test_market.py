@@ -107,6 +107,39 @@ def test_spend_forecast(spark, data_root, scale):
     assert got == pytest.approx(expected, rel=1e-6, abs=1e-3)
 
 
+@pytest.mark.parametrize("scale", ["odd", "sf0.01"])
+def test_price_index_and_weeks_ahead(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    city = _city_ids(spark, data_dir)
+    carrier = {r.raw_value: r.carrier_id for r in fare_jobs.normalize_carriers(spark, data_dir).collect()}
+    on_route, by_carrier = defaultdict(list), defaultdict(list)
+    of_route, fares = defaultdict(list), []
+    for r in drop_unpriced(fare_jobs.deduped_fares(spark, data_dir)).collect():
+        route, day = (city(r.Source), city(r.Destination)), _journey(r.Date_of_Journey)
+        if day and None not in route:
+            on_route[day.year, day.month, route].append(r.Price)
+            by_carrier[day.year, day.month, route, carrier.get(r.Airline)].append(r.Price)
+            of_route[route].append(r.Price)
+            fares.append((route, (day - r.received_at.date()).days // 7, r.Price))
+    ratios = defaultdict(list)
+    for (year, month, route, who), prices in by_carrier.items():
+        usual = statistics.fmean(on_route[year, month, route])
+        if usual > 0:
+            ratios[year, month, who].append(statistics.fmean(prices) / usual)
+    got = market_jobs.carrier_route_price_index(spark, data_dir).collect()
+    assert {(r.year, r.month, r.carrier_id): r.n_routes for r in got} == {key: len(found) for key, found in ratios.items()}
+    assert {(r.year, r.month, r.carrier_id): r.price_index for r in got} == pytest.approx({key: statistics.fmean(found) for key, found in ratios.items()})
+    assert all((r.carrier_name is None) == (r.carrier_id is None) for r in got) and len(got) == len(ratios)
+
+    usual, weeks = {route: statistics.median(prices) for route, prices in of_route.items()}, defaultdict(list)
+    for route, week, price in fares:
+        if usual[route] > 0:
+            weeks[week].append(price / usual[route])
+    got = {r.weeks_ahead: r for r in market_jobs.advance_purchase_prices(spark, data_dir).collect()}
+    assert {week: r.n_fares for week, r in got.items()} == {week: len(found) for week, found in weeks.items()}
+    assert {week: r.median_ratio for week, r in got.items()} == pytest.approx({week: statistics.median(found) for week, found in weeks.items()})
+
+
 def test_short_history_gives_no_forecast(spark):
     cities = spark.createDataFrame([(1, "A", "AAA", True, [])], CITIES_SCHEMA)
     fares = spark.createDataFrame([(1, date(2024, 1, 5), 3.0)], "destination_city_id long, journey_date date, Price double")
