@@ -214,6 +214,12 @@ def request_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_checks.request_feature_drift(train, features)
 
 
+def booked_price_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved model's prices for quote requests against the prices booked later, by quarter."""
+    features = request_features(read_table(spark, data_dir, "fare_requests"))
+    return model_checks.booked_price_accuracy(fm.score_requests(saved_model(spark, data_dir), features), read_table(spark, data_dir, "fare_bookings"))
+
+
 def fare_model_tree_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved linear fare model against tree models on the same training and test fares."""
     return model_checks.tree_comparison(saved_model(spark, data_dir), *_split(model_rows(spark, data_dir)))

@@ -73,11 +73,33 @@ CITIES_SCHEMA = T.StructType([
     T.StructField("aliases", T.ArrayType(_S)),
 ])
 
+FARE_BOOKINGS_SCHEMA = T.StructType([
+    T.StructField("booking_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("booked_at", T.TimestampType()),
+    T.StructField("Price", T.DoubleType()),
+])
+
+DELIVERY_CURRENCIES_SCHEMA = T.StructType([
+    T.StructField("delivery_id", T.LongType()),
+    T.StructField("currency", _S),
+])
+
+EXCHANGE_RATES_SCHEMA = T.StructType([
+    T.StructField("rate_id", T.LongType()),
+    T.StructField("currency", _S),
+    T.StructField("rate_date", T.DateType()),
+    T.StructField("rate", T.DoubleType()),
+])
+
 SCHEMAS = {
     "fare_rows": FARE_ROWS_SCHEMA,
     "fare_files": FARE_FILES_SCHEMA,
     "fare_corrections": FARE_CORRECTIONS_SCHEMA,
     "fare_requests": FARE_REQUESTS_SCHEMA,
+    "fare_bookings": FARE_BOOKINGS_SCHEMA,
+    "delivery_currencies": DELIVERY_CURRENCIES_SCHEMA,
+    "exchange_rates": EXCHANGE_RATES_SCHEMA,
     "carriers": CARRIERS_SCHEMA,
     "cities": CITIES_SCHEMA,
 }

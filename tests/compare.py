@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-FARE_TABLES = ["fare_rows", "fare_files", "fare_corrections", "fare_requests", "carriers", "cities"]
+FARE_TABLES = ["fare_rows", "fare_files", "fare_corrections", "fare_requests", "carriers", "cities",
+               "delivery_currencies", "exchange_rates"]
 
 
 def duck(data_dir: str, sql: str):

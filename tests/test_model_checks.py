@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import numpy as np
 import pytest
@@ -16,7 +16,7 @@ from farescope.operators import curation, model_checks
 from farescope.operators import fare_model as fm
 from farescope.operators.prepare import prepare_fares
 from farescope.plans import fare_jobs, model_jobs
-from farescope.sources.tables import CATEGORY_COLUMNS
+from farescope.sources.tables import CATEGORY_COLUMNS, FARE_BOOKINGS_SCHEMA
 
 
 def test_backtest_equals_fits_of_each_quarter(spark, data_root):
@@ -138,3 +138,12 @@ def test_other_model_jobs(spark, data_root):
     requests = fare_jobs.read_table(spark, data_dir, "fare_requests").collect()
     expected = {(r.request_id, c, r[c]) for r in requests for c in CATEGORY_COLUMNS if (r[c] or "").strip() and r[c] not in known[c]}
     assert set(map(tuple, model_jobs.request_unseen_categories(spark, data_dir).collect())) == expected and expected
+
+
+def test_booked_prices(spark):
+    predictions = spark.createDataFrame([(1, 100.0), (2, None), (3, 50.0)], "request_id long, prediction double")
+    march, april = datetime(2024, 3, 31, 23), datetime(2024, 4, 1)
+    bookings = [(1, 1, march, 110.0), (1, 1, march, 110.0), (2, 1, march, 70.0), (3, 3, march, float("nan")), (4, 3, march, None),
+                (5, 2, march, 10.0), (6, 9, march, 10.0), (7, 2, april, 10.0)]
+    found = model_checks.booked_price_accuracy(predictions, spark.createDataFrame(bookings, FARE_BOOKINGS_SCHEMA))
+    assert sorted(map(tuple, found.collect())) == [(date(2024, 1, 1), 2, 1, 90.0, 100.0, pytest.approx(500**0.5)), (date(2024, 4, 1), 0, 1, None, None, None)]
