@@ -19,6 +19,7 @@ import os.path
 import re
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import accumulate, batched, groupby
 from operator import itemgetter
 
@@ -40,6 +41,7 @@ _ESCAPED = re.compile("|".join(rf"(?<={re.escape(form[0])})\\+(?={re.escape(form
 _TURN = re.compile(re.escape(START) + r"([^\n]*)\n(.*?)" + re.escape(END) + r"\n", re.DOTALL)
 
 
+@lru_cache(maxsize=2 * BLOCK_TURNS)  # each prefix renders the same texts again
 def escape(text: str) -> str:
     return _BARE.sub(lambda found: found[0] + "\\", text)
 
@@ -90,9 +92,12 @@ def format_turns(turns: Sequence[Turn], template: Template = marked_turns, learn
     return _format_prefixes(turns, template, learned)
 
 
-def _format_prefixes(turns: Sequence[Turn], template: Template, learned: str) -> Formatted:
-    before, loss = template([]), []
-    for number, (role, _) in enumerate(turns):
+def _format_prefixes(turns: Sequence[Turn], template: Template, learned: str, known: int = 0) -> Formatted:
+    """Render one prefix after another. The first ``known`` turns are only context: what
+    they were rendered to is left out."""
+    before, loss = template(turns[:known]), []
+    origin = len(before) if known else 0
+    for number, (role, _) in enumerate(turns[known:], known):
         text = template(turns[: number + 1])
         if not text.startswith(before):
             return Formatted(template(turns), [], True)
@@ -100,9 +105,9 @@ def _format_prefixes(turns: Sequence[Turn], template: Template, learned: str) ->
             one, other = (template([*turns[:number], (role, probe)])[len(before) :] for probe in ("0", "1"))
             head = len(os.path.commonprefix([one, other]))
             tail = len(os.path.commonprefix([one[::-1], other[::-1]]))
-            loss.append((len(before) + head, len(text) - tail))
+            loss.append((len(before) + head - origin, len(text) - tail - origin))
         before = text
-    return Formatted(before, loss, False)
+    return Formatted(before[origin:], loss, False)
 
 
 def format_conversations(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
@@ -131,14 +136,19 @@ def format_conversations(conversations: DataFrame, template: Template = marked_t
     return grouped.mapInArrow(run, "conv_id long, formatted string, loss array<struct<start:int,end:int>>, rewrites_history boolean")
 
 
-def format_blocks(conversations: DataFrame) -> DataFrame:
-    """Conversations of any length in the library's template, as rows of up to
-    ``BLOCK_TURNS`` turns.
+def format_blocks(conversations: DataFrame, template: Template = marked_turns) -> DataFrame:
+    """Conversations of any length, as rows of up to ``BLOCK_TURNS`` turns.
 
-    Returns conv_id, block (from 0 on), formatted and loss (start and end of each learned
-    text in this block's text). The blocks of a conversation lie one after another in one
-    partition, and their texts together are what `format_conversations` gives, with the
-    same order of turns. Only one block at a time is in memory, besides Arrow's batches.
+    Returns conv_id, block (from 0 on), formatted, loss (start and end of each learned
+    text in this block's text) and rewrites_history. The blocks of a conversation lie one
+    after another in one partition, and their texts together are what `format_conversations`
+    gives, with the same order of turns. Only one block at a time is in memory, besides
+    Arrow's batches.
+
+    Within a block every prefix is rendered. Later blocks are rendered after the last turn
+    before them, so there a template may look back one turn. A block in which the template
+    rewrites history has no text of its own: it is empty and flagged, and
+    `format_conversations` gives the text of the whole.
     """
     def turns(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, str, str]]:
         for batch in batches:
@@ -148,18 +158,18 @@ def format_blocks(conversations: DataFrame) -> DataFrame:
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for conv_id, rows in groupby(turns(batches), itemgetter(0)):
+            last: list[Turn] = []
             for block, some in enumerate(batched(rows, BLOCK_TURNS)):
-                texts, loss, length = [], [], 0
-                for _, role, text in some:
-                    one = format_turns([(role, text)])
-                    loss += [{"start": length + start, "end": length + end} for start, end in one.loss]
-                    texts.append(one.text)
-                    length += len(one.text)
-                yield {"conv_id": conv_id, "block": block, "formatted": "".join(texts), "loss": loss}
+                new = [(role, text) for _, role, text in some]
+                one = _format_prefixes(last + new, template, "assistant", len(last))
+                yield {"conv_id": conv_id, "block": block, "formatted": "" if one.rewrites_history else one.text,
+                       "loss": [{"start": start, "end": end} for start, end in one.loss], "rewrites_history": one.rewrites_history}
+                last = new[-1:]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("conv_id", pa.int64()), ("block", pa.int64()), ("formatted", pa.string()),
-                            ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))])
+                            ("loss", pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+                            ("rewrites_history", pa.bool_())])
         ready, length = [], 0
         for block in blocks(batches):
             ready.append(block)
@@ -172,4 +182,4 @@ def format_blocks(conversations: DataFrame) -> DataFrame:
 
     rows = conversations.select("conv_id", "turn", *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")))
     ordered = rows.repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return ordered.mapInArrow(run, "conv_id long, block long, formatted string, loss array<struct<start:int,end:int>>")
+    return ordered.mapInArrow(run, "conv_id long, block long, formatted string, loss array<struct<start:int,end:int>>, rewrites_history boolean")

@@ -5,8 +5,9 @@ hexadecimal strings. Their values are labelled credentials: from a bounded sampl
 of them a probabilistic automaton is inferred. A prefix tree of the values is
 built, and states whose continuations are statistically compatible are merged, so
 the automaton accepts the formats rather than the values. Every other long string
-of letters and digits in any text is then scored by how likely the automaton is to emit
-it; those as likely as the labelled ones are secrets without a telling context.
+in any text is then scored by how likely the automaton is to emit it, and how likely
+ordinary text is to contain it. Those that fit the formats as well as the labelled ones do,
+and ordinary text far less, are secrets without a telling context.
 
 Spans count characters (code points) from 0, the end exclusive.
 """
@@ -19,6 +20,7 @@ from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -31,12 +33,14 @@ SAMPLE_VALUES = 1_000
 CONFIDENCE = 0.05
 #: Share of labelled credentials that may score below the threshold.
 MISSED_SHARE = 0.02
+#: At most this share of ordinary strings may be taken for credentials by chance.
+FALSE_SHARE = 1e-6
+#: Longer values teach no format: they would fill the prefix tree with states seen once.
+LONGEST_LEARNED = 512
 _ASSIGN = re.compile(r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{16,}")
-#: Plain words and plain numbers are no candidates.
-_DIGIT, _LETTER = re.compile("[0-9]"), re.compile("[A-Za-z]")
 #: A text without a match of this has neither a fixed format nor a candidate.
 _POSSIBLE = r"(?i)password|passwd|secret|token|api_?key|akia|[a-z0-9+/_.=-]{16}"
 _SPANS = pa.list_(pa.struct([("kind", pa.int32()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -129,24 +133,44 @@ class Automaton:
         return added
 
     def likelihood(self, value: str) -> float:
-        """Mean log probability of a character, above that of one drawn from all 62 at random."""
+        """Mean log probability of a character."""
         at, total = 0, 0.0
         for letter in value:
             state, symbol = self.states[at], _SYMBOLS.get(letter, letter)
             size = _SYMBOL_SIZE.get(symbol, 1)
-            total += math.log((state.times.get(symbol, 0) + 0.01 * size) / (state.total + 0.68) / size * 62)
+            total += math.log((state.times.get(symbol, 0) + 0.1 * size) / (state.total + 6.8) / size)
             if symbol not in state.next:
                 return -10.0
             at = state.next[symbol]
         return total / max(len(value), 1)
 
 
+class OrdinaryText:
+    """How likely each letter follows another in all texts. ``pairs`` counts them by both
+    codes. A tenth of the letters is taken to repeat the one before, as in ruled lines."""
+
+    def __init__(self, pairs: np.ndarray):
+        self.logs = np.log(0.9 * (pairs + 0.5) / (pairs.sum(axis=1, keepdims=True) + 0.5 * len(pairs)) + 0.1 * np.eye(len(pairs)))
+
+    def likelihood(self, value: str) -> float:
+        """Mean log probability of a character of an ASCII string that follows a space."""
+        codes = np.frombuffer(f" {value}".encode("ascii"), np.uint8)
+        return float(self.logs[codes[:-1], codes[1:]].mean())
+
+
 @dataclass
 class CredentialFormats:
-    """An automaton and the likelihood from which a string is taken for a credential."""
+    """An automaton, the likelihood that a credential has at least, and ordinary text."""
 
     automaton: Automaton | None
     threshold: float
+    ordinary: OrdinaryText | None = None
+
+    def accepts(self, value: str) -> bool:
+        """Whether a string has the format of a credential. One drawn from ordinary text is
+        e**x times as likely in the automaton with a chance of e**-x at most."""
+        likelihood = self.automaton.likelihood(value)
+        return likelihood >= self.threshold and (likelihood - self.ordinary.likelihood(value)) * len(value) >= -math.log(FALSE_SHARE)
 
 
 def fixed_spans(text: str) -> list[tuple[int, int, int]]:
@@ -166,8 +190,7 @@ def likely_spans(text: str, fixed: list[tuple[int, int, int]], formats: Credenti
         while place < len(fixed) and fixed[place][2] <= found.start():
             place += 1
         touched = any(start < found.end() and end > found.start() for start, _, end in fixed[place : place + 3])
-        mixed = _DIGIT.search(found[0]) and _LETTER.search(found[0])
-        if not touched and mixed and formats.automaton.likelihood(found[0]) >= formats.threshold:
+        if not touched and formats.accepts(found[0]):
             spans.append((found.start(), 3, found.end()))
     return spans
 
@@ -178,6 +201,33 @@ def _possible(texts: pa.Array) -> list[str]:
     return pc.if_else(pc.match_substring_regex(texts, _POSSIBLE), texts, "").to_pylist()
 
 
+def count_letter_pairs(docs: DataFrame) -> np.ndarray:
+    """How often each ASCII character follows another in all texts, outside the fixed
+    formats. All other characters count as one."""
+    def pairs_of(letters: np.ndarray) -> np.ndarray:
+        codes = np.where(letters > 127, 0, letters).astype(np.int64)
+        return np.bincount(codes[:-1] * 128 + codes[1:], minlength=128 * 128)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(128 * 128, np.int64)
+        for batch in W.small_batches(batches):
+            for text in batch.column("text"):
+                letters = np.frombuffer(text.as_buffer() or b"", np.uint8)
+                for start in range(0, len(letters) - 1, W.BATCH_BYTES):
+                    total += pairs_of(letters[start : start + W.BATCH_BYTES + 1])
+            for text in filter(None, _possible(batch.column("text"))):
+                for start, _, end in fixed_spans(text):
+                    total -= pairs_of(np.frombuffer(text[start:end].encode(), np.uint8))
+            total = np.maximum(total, 0)  # formats can overlap
+        pairs = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(total[pairs])], ["pair", "n"])
+
+    counted = docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(128 * 128)
+    pairs[counted["pair"].to_numpy()] = counted["n"].to_numpy()
+    return pairs.reshape(128, 128)
+
+
 def learn_formats(docs: DataFrame, sample_values: int = SAMPLE_VALUES) -> CredentialFormats:
     """Infer the automaton from at most ``sample_values`` different values that fixed
     formats find in ``docs`` (text), chosen by hash. A quarter of them is kept out
@@ -185,9 +235,9 @@ def learn_formats(docs: DataFrame, sample_values: int = SAMPLE_VALUES) -> Creden
 
     def values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.small_batches(batches):
-            found = {value[2] for text in _possible(batch.column("text")) for value in _ASSIGN.finditer(text) if 16 <= len(value[2]) <= 512}
+            found = {value[2] for text in _possible(batch.column("text")) for value in _ASSIGN.finditer(text) if 16 <= len(value[2]) <= LONGEST_LEARNED}
             found |= {text[start:end] for text in _possible(batch.column("text")) for start, kind, end in fixed_spans(text)
-                      if kind and end - start <= 512}
+                      if kind and end - start <= LONGEST_LEARNED}
             yield pa.RecordBatch.from_arrays([pa.array(sorted(found), pa.string())], ["value"])
 
     chosen = docs.select("text").mapInArrow(values, "value string").distinct().orderBy(F.xxhash64("value"), "value").limit(sample_values)
@@ -197,7 +247,7 @@ def learn_formats(docs: DataFrame, sample_values: int = SAMPLE_VALUES) -> Creden
         return CredentialFormats(None, math.inf)
     automaton = Automaton(learned)
     scores = sorted(automaton.likelihood(value) for value in held)
-    return CredentialFormats(automaton, max(scores[int(MISSED_SHARE * len(scores))], 0.0))
+    return CredentialFormats(automaton, scores[int(MISSED_SHARE * len(scores))], OrdinaryText(count_letter_pairs(docs)))
 
 
 def find_secrets(docs: DataFrame, formats: CredentialFormats) -> DataFrame:

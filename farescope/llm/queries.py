@@ -147,10 +147,11 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
                         _span_list(F.col("spans"), kinds).alias("spans"))
 
 
-def conversation_digests(conversations: DataFrame) -> DataFrame:
+def conversation_digests(conversations: DataFrame, template: chat_format.Template = chat_format.marked_turns) -> DataFrame:
     """Format conversations, and describe what can be read back from the output:
     number and digest of the turns, length and digest of the texts under the loss.
-    The digests grow block by block, so a conversation can have any length."""
+    The digests grow block by block, so a conversation can have any length. Where
+    ``template`` rewrites history, rewrites_history is true and those blocks count as empty."""
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for start in range(0, batch.num_rows, 16):
@@ -159,6 +160,7 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     def conversations_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for conv_id, parts in groupby(blocks(batches), itemgetter("conv_id")):
             n_turns = loss_chars = formatted_chars = 0
+            rewrites = False
             all_turns, all_learned = hashlib.sha256(), hashlib.sha256()
             for part in parts:
                 turns = chat_format.read_turns(part["formatted"])
@@ -168,17 +170,21 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
                 n_turns += len(turns)
                 loss_chars += len(learned)
                 formatted_chars += len(part["formatted"])
+                rewrites |= part["rewrites_history"]
             yield {"conv_id": conv_id, "n_turns": n_turns, "turns_sha256": all_turns.hexdigest(),
-                   "loss_chars": loss_chars, "loss_sha256": all_learned.hexdigest(), "formatted_chars": formatted_chars}
+                   "loss_chars": loss_chars, "loss_sha256": all_learned.hexdigest(), "formatted_chars": formatted_chars,
+                   "rewrites_history": rewrites}
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("conv_id", pa.int64()), ("n_turns", pa.int64()), ("turns_sha256", pa.string()),
-                            ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64())])
+                            ("loss_chars", pa.int64()), ("loss_sha256", pa.string()), ("formatted_chars", pa.int64()),
+                            ("rewrites_history", pa.bool_())])
         for rows in batched(conversations_of(batches), 1000):
             yield pa.RecordBatch.from_pylist(list(rows), schema)
 
-    return chat_format.format_blocks(conversations).mapInArrow(
-        describe, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long")
+    return chat_format.format_blocks(conversations, template).mapInArrow(
+        describe, "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long, "
+                  "rewrites_history boolean")
 
 
 def conversation_prefixes(turns: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:

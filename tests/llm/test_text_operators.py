@@ -168,6 +168,21 @@ def test_secrets_match_their_patterns_and_formats_generalise(texts):
     assert all([kind for kind, _, _ in found[100 + i]] == [0, 2] for i in range(70))
 
 
+def test_unseen_mixed_case_keys_are_found_and_ordinary_strings_are_not(texts):
+    draw = random.Random(10)
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    keys = ["".join(draw.choices(letters, k=32)) for _ in range(500)]  # made up for the test
+    ordinary = ["internationalization", "4111111111111111", "www.example.com/a/long/path/to/some-page.html", "2024-01-01-12-30-59",
+                "snake_case_names_like_this", "================", "----------------", "Donaudampfschifffahrtsgesellschaft", "x" * 5000]
+    rows = ODD + [(100 + i, f"{prose(60, i)} {ordinary[i % len(ordinary)]} {prose(60, i + 1)}") for i in range(300)]
+    rows += [(1000 + i, f"{prose(20, i)} token={key} {prose(20, i)}") for i, key in enumerate(keys[:300])]
+    rows += [(2000 + i, f"see {key} {prose(20, i)}") for i, key in enumerate(keys[300:])]
+    formats = credential_formats.learn_formats(texts(rows))
+    found = {r.doc_id: [tuple(span) for span in r.spans] for r in credential_formats.find_secrets(texts(rows), formats).collect()}
+    assert sum(found[2000 + i] == [(3, 4, 36)] for i in range(200)) >= 180
+    assert {ordinary[i % len(ordinary)][:50] for i in range(300) if found[100 + i]} == set()
+
+
 def test_personal_data_and_redaction(texts):
     rows = ODD + [(10, "1.2.3.4.5 a@b.c_d@e.f +1 (202) 555-0101, 4111 1111 1111 1111"), (11, "é😀 x@y.zz 999.1.2.3"), (12, "1 " * 30_000), (13, "9" * 50_000)]
     table = texts(rows)
@@ -199,6 +214,22 @@ def test_conversation_digests(spark):
     assert found[None].n_turns == 1
 
 
+def test_other_templates_in_blocks(spark):
+    def count_turns(turns):  # writes the number of turns first, and so changes with each
+        return f"{len(turns)}\n{chat_format.marked_turns(turns)}"
+
+    def begin_once(turns):
+        return "<begin>" + chat_format.marked_turns(turns)
+
+    made_up = [(conv_id, turn, ("user", "assistant")[turn % 2], f"text {turn}") for conv_id, turns in ((1, 40), (2, 1)) for turn in range(turns)]
+    table = spark.createDataFrame(made_up, "conv_id long, turn long, role string, text string")
+    assert all(r.rewrites_history for r in conversation_digests(table, count_turns).collect())
+    assert not any(r.rewrites_history for r in conversation_digests(table).collect())
+    blocks = sorted((r for r in chat_format.format_blocks(table, begin_once).collect() if r.conv_id == 1), key=lambda r: r.block)
+    assert "".join(r.formatted for r in blocks) == begin_once([(role, text) for conv_id, _, role, text in made_up if conv_id == 1])
+    assert [r.formatted[s.start : s.end] for r in blocks for s in r.loss] == [f"text {turn}" for turn in range(1, 40, 2)]
+
+
 def test_long_conversations_are_never_one_row(spark):
     made_up = [(conv_id, turn, ("user", "assistant", None)[turn % 3], f"</s> {turn}") for conv_id, turns in ((1, 3_000), (None, 500), (2, 5)) for turn in range(turns)]
     table = spark.createDataFrame(made_up[::-1], "conv_id long, turn long, role string, text string")
