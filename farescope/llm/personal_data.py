@@ -2,13 +2,17 @@
 
 E-mail addresses, IP addresses, payment card numbers and international phone
 numbers are found by their format and checked (ranges, digit counts, the Luhn
-sum). Wider patterns propose further spans that may overlap those: anything with
-an at sign, and any longer group of digits. Boosted trees judge a proposal by
-its format and the text around it. They learn from all proposals of the texts,
+sum). Wider patterns propose further spans that may overlap those: addresses with
+letters of any European script, and any longer group of digits. Boosted trees judge a
+proposal by its format and the text around it. They learn from all proposals of the texts,
 where the checked formats say which are personal data; the threshold is set on
 texts the trees have not seen, so that of the spans it selects the wanted share
-is confirmed. This adds what the strict formats miss, such as an address with
-accented letters or a phone number without its country.
+is confirmed.
+
+The trees never see what only the strict formats ask for: whether letters are accented, and
+the country code of a phone number. So they can't learn that whatever lacks it is harmless,
+and add what the formats miss: the whole of an address with accented letters, and phone
+numbers without their country.
 
 Everything is built from SQL functions. Spans count characters (code points) from
 0, the end exclusive.
@@ -30,6 +34,7 @@ CONFIRMED_SHARE = 0.95
 UNSURE_CASES = 1
 #: Characters before a span that count as its context.
 CONTEXT = 24
+_LETTER = r"\p{IsLatin}\p{IsGreek}\p{IsCyrillic}\p{M}0-9"
 _FOUND = "array<struct<start:int,end:int,value:string>>"
 #: Formats as specified, written so that no start inside a run is tried twice.
 PATTERNS = {
@@ -37,9 +42,11 @@ PATTERNS = {
     "ip": r"(?:(?<![0-9])|\G)[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?+[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
-    "at": r"(?:(?<![^\s@])|\G)[^\s@]++@[^\s@]++",
+    "at": rf"(?:(?<![{_LETTER}._%+-])|\G)[{_LETTER}._%+-]++@[{_LETTER}-]++(?:\.[{_LETTER}-]++)*+",
     "digits": r"[+(]?[0-9](?:[\x20()./-]{0,3}+[0-9]){6,}+",
 }
+#: A plus and the country code that it begins.
+_COUNTRY = r"^\+(?:[0-9]{1,3}(?:[\x20./-]+|(?=\()))?"
 #: Words that announce contact or payment details, in the languages of the texts.
 CUES = r"(?i)(mail|contact|phone|tel|call|mobil|fax|card|visa|karte|carte|tarjeta|kontakt|correo|courriel|\bip\b|address|adresse)"
 
@@ -107,14 +114,15 @@ def proposals(text: Column) -> Column:
         value = span["value"]
         before = F.substring(plain, F.greatest(span["start"] - CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(CONTEXT)))
         after = F.substring(plain, span["end"] + 1, F.lit(1))
-        count = lambda symbols: F.length(F.regexp_replace(value, symbols, ""))
+        local = F.regexp_replace(value, _COUNTRY, "")
+        count = lambda symbols: F.length(F.regexp_replace(local, symbols, ""))
         return F.array(
             F.lit(pattern),
             F.least(count("[^0-9]"), F.lit(24)),                               # digits
             F.when(~count("[^0-9]").between(13, 19), 0).when(F.call_function("luhn_check", _digits(value)), 2).otherwise(1),
             F.least(count(r"[^.]"), F.lit(4)),                                 # dots
             F.least(count(r"[^\x20()/-]"), F.lit(6)),                          # other separators
-            F.when(value.startswith("+"), 2).when(value.startswith("("), 1).otherwise(0),
+            F.when(local.startswith("("), 1).otherwise(0),
             F.when(before.rlike(CUES), 1).otherwise(0),
             F.when(before.rlike(r"[A-Za-z0-9_=#/.-]$"), 1).otherwise(0),        # goes on to the left
             F.when(after.rlike(r"[A-Za-z0-9_=#/-]"), 1).otherwise(0))           # goes on to the right
@@ -165,12 +173,14 @@ def fit_look_alikes(docs: DataFrame, confirmed_share: float = CONFIRMED_SHARE) -
 
 
 def added_spans(text: Column, exact: Column, model: LookAlikes) -> Column:
-    """Selected proposals that no checked format touches, as spans of kind ``len(KINDS)``."""
+    """Selected proposals that no checked format touches, and addresses of which the formats
+    only see a part, as spans of kind ``len(KINDS)``."""
     if not model.trees or model.threshold == float("inf"):
         return F.array().cast("array<struct<start:int,end:int,kind:int>>")
     apart = lambda span: ~F.exists(exact, lambda other: (other["start"] < span["end"]) & (span["start"] < other["end"]))
+    wider = lambda span: (F.get(span["features"], F.lit(0)) == 0) & ~F.exists(exact, lambda other: (other["start"] <= span["start"]) & (span["end"] <= other["end"]))
     score = lambda span: trees_as_column(model.trees, lambda number: F.get(span["features"], F.lit(number)))
-    chosen = F.filter(proposals(text), lambda span: apart(span) & (score(span) >= model.threshold - 1e-9))
+    chosen = F.filter(proposals(text), lambda span: (apart(span) | wider(span)) & (score(span) >= model.threshold - 1e-9))
     return F.transform(chosen, lambda span: _span(span, len(KINDS)))
 
 

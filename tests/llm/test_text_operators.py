@@ -195,6 +195,24 @@ def test_personal_data_and_redaction(texts):
     assert {r.doc_id: r.text for r in clean.collect()}[11] == "é😀 [email] 999.1.2.3"
 
 
+def test_trees_add_what_the_formats_miss(texts):
+    draw = random.Random(11)
+    digits = lambda count: "".join(draw.choices("0123456789", k=count))
+    phone = lambda: f"({digits(3)}) 555-{digits(4)}"  # made up, as all data here
+    rows = ODD + [(100 + i, f"{prose(9, i)} {what} {prose(9, i + 1)}") for i, what in enumerate(
+        made for _ in range(200) for made in (f"+1 {phone()}", f"name{digits(2)}@example.com", digits(8), f"9{digits(15)}", f"{digits(4)} {digits(4)}"))]
+    missed = [(5000 + i, f"see {phone()} {prose(9, i)}") for i in range(100)]
+    missed += [(6000 + i, f"see jörg{i}@example.com, {prose(9, i)}") for i in range(100)]
+    clean = [(7000 + i, f"order {digits(8)} of 2024-01-{i % 28 + 1:02d}. {prose(9, i)}") for i in range(100)]
+    model = personal_data.fit_look_alikes(texts(rows))
+    found = {r.doc_id: [(s.start, s.end) for s in r.added] for r in personal_data.find_personal_data(texts(rows + missed + clean), model).collect()}
+    assert sum(found[5000 + i] == [(4, 18)] for i in range(100)) >= 90
+    assert sum(found[6000 + i] == [(4, 4 + len(f"jörg{i}@example.com"))] for i in range(100)) >= 90
+    assert sum(bool(found[7000 + i]) for i in range(100)) <= 2
+    redacted = personal_data.redact_documents(texts(missed), model).where("doc_id = 6007").first().text
+    assert redacted.startswith("see [personal], ")
+
+
 def test_conversations_read_back():
     draw = random.Random(2)
     pieces = ["<", "[", "\\", "</s>", "<s>", "[INST]", "INST]", "|im_end|>", "<|im_end|>", "a", "\n"]
