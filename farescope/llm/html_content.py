@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -52,13 +52,16 @@ _SPACE = re.compile(r"\s+")
 
 @dataclass
 class Part:
-    """An open element: its name, its place in the page, whether it is furniture, and
-    the innermost hint around it (-1 for none)."""
+    """An open element: its name, its place in the page, whether it is furniture, the
+    innermost hint, block, link and article at this place (-1 for none)."""
 
     tag: str
     number: int
     hidden: bool
     hint: int
+    block: int
+    link: int
+    article: int
 
 
 @dataclass
@@ -74,11 +77,21 @@ class Hint:
 
 @dataclass
 class Line:
-    """One block of text with the elements around it, outermost first. Each piece has its
-    text, the number of tags before it, and its innermost hint."""
+    """One block of text, with the innermost block element around it. Each piece has its
+    text, the number of tags before it, its innermost hint and its link."""
 
-    parts: tuple[int, ...]
-    pieces: list[tuple[str, int, int]] = field(default_factory=list)
+    block: int
+    pieces: list[tuple[str, int, int, int]] = field(default_factory=list)
+
+    def is_menu(self) -> bool:
+        """Whether all its text lies in links, of which there are several."""
+        links = {link for data, _, _, link in self.pieces if data.strip()}
+        return -1 not in links and len(links) > 1
+
+    def is_linked(self) -> bool:
+        """Whether half of its text or more lies in links."""
+        linked = [(len(data.strip()), link >= 0) for data, _, _, link in self.pieces]
+        return 2 * sum(length for length, link in linked if link) >= sum(length for length, _ in linked)
 
 
 class LineParser(HTMLParser):
@@ -89,6 +102,8 @@ class LineParser(HTMLParser):
         self.open: list[Part] = []
         self.lines: list[Line] = []
         self.names: list[str] = []
+        self.outer: list[int] = []  # for each element, the block around it
+        self.count: Counter[str] = Counter()  # open elements by name
         self.hints: list[Hint] = []
         self.articles = 0
         self.tags = 0
@@ -109,16 +124,21 @@ class LineParser(HTMLParser):
                 self._close(tag)
         values = [value for name, value in attrs if name in ("class", "id", "role") and value]
         content = tag in ("html", "body", "main", "article")
-        header = tag == "header" and not any(part.tag == "article" for part in self.open)
-        hidden = (bool(self.open) and self.open[-1].hidden) or tag in FURNITURE or header or any(name == "hidden" for name, _ in attrs)
-        hint = self.open[-1].hint if self.open else -1
+        around = self.open[-1] if self.open else Part("", -1, False, -1, -1, -1, -1)
+        header = tag == "header" and around.article < 0
+        hidden = around.hidden or tag in FURNITURE or header or any(name == "hidden" for name, _ in attrs)
+        hint = around.hint
         if not hidden and content:
             self._note_content(tag, hint, any(map(REMARKS.search, values)))
         elif not hidden and (tag == "form" or any(map(MARKS.search, values))):
             self.hints.append(Hint(hint, any(map(REMARKS.search, values))))
             hint = len(self.hints) - 1
-        self.open.append(Part(tag, len(self.names), hidden, hint))
+        number = len(self.names)
+        self.open.append(Part(tag, number, hidden, hint, number if tag in BLOCKS else around.block,
+                              number if tag == "a" else around.link, number if tag == "article" else around.article))
         self.names.append(tag)
+        self.outer.append(around.block)
+        self.count[tag] += 1
 
     def _note_content(self, tag: str, hint: int, remarks: bool) -> None:
         """Tell all hints around a main element or an article that they hold it."""
@@ -143,18 +163,21 @@ class LineParser(HTMLParser):
         return False
 
     def _close(self, tag: str) -> None:
-        while self.open and self.open.pop().tag != tag:
-            pass
+        while self.open:
+            closed = self.open.pop().tag
+            self.count[closed] -= 1
+            if closed == tag:
+                break
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self.fresh = True
         if tag in BLOCKS or tag in FURNITURE:
-            if any(part.tag == tag for part in self.open):
+            if self.count[tag]:
                 self._close(tag)
         elif self.open and self.open[-1].tag == tag:
-            self.open.pop()
+            self._close(tag)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1].hidden):
@@ -166,27 +189,43 @@ class LineParser(HTMLParser):
         if self.fresh or not self.lines:
             if not data.strip():
                 return
-            self.lines.append(Line(tuple(part.number for part in self.open if part.tag in BLOCKS)))
+            self.lines.append(Line(self.open[-1].block if self.open else -1))
             self.fresh = False
-        self.lines[-1].pieces.append((data, self.tags, self.open[-1].hint if self.open else -1))
+        self.lines[-1].pieces.append((data, self.tags, *((self.open[-1].hint, self.open[-1].link) if self.open else (-1, -1))))
         self.tags = 0
 
+    def within(self, chosen: Callable[[int], bool]) -> list[bool]:
+        """For each element, whether it or one around it is chosen. The last entry, False,
+        stands for text outside all elements."""
+        found = [False] * (len(self.names) + 1)
+        for part, outer in enumerate(self.outer):
+            found[part] = chosen(part) or found[outer]
+        return found
+
     def furniture(self) -> list[bool]:
-        """For each hint, whether its element or one around it is furniture."""
+        """For each hint, whether its element or one around it is furniture. An element that
+        holds nearly all running text is not, whatever its marks say. What readers wrote
+        doesn't count as such."""
         lengths = [0] * len(self.hints)
+        remarks: list[bool] = []
+        for hint in self.hints:
+            remarks.append(hint.remarks or (hint.outer >= 0 and remarks[hint.outer]))
         lines = _visible(self.lines, [False] * len(self.hints))
         running = content_lines(np.array([len(text) for _, text, _ in lines]), np.array([tags for _, _, tags in lines])) if lines else []
+        prose = self.within(lambda part: self.names[part] in PROSE)
         total = 0
         for (line, _, _), content in zip(lines, running):
-            for data, _, hint in line.pieces if content else ():
-                length = len(data.strip())
-                total += length
-                while hint >= 0:
-                    lengths[hint] += length
-                    hint = self.hints[hint].outer
+            for data, _, hint, _ in line.pieces if content or prose[line.block] else ():
+                if hint < 0 or not remarks[hint]:
+                    total += len(data.strip())
+                    if hint >= 0:
+                        lengths[hint] += len(data.strip())
+        for number in reversed(range(len(self.hints))):  # inner ones have higher numbers
+            if self.hints[number].outer >= 0:
+                lengths[self.hints[number].outer] += lengths[number]
         found: list[bool] = []
         for hint, length in zip(self.hints, lengths):
-            holds = hint.has_main or (self.articles > 0 and hint.articles == self.articles) or (2 * length > total and not hint.remarks)
+            holds = hint.has_main or (self.articles > 0 and hint.articles == self.articles) or (10 * length >= 9 * total > 0 and not hint.remarks)
             found.append(not holds or (hint.outer >= 0 and found[hint.outer]))
         return found
 
@@ -196,7 +235,7 @@ def _visible(lines: list[Line], furniture: list[bool]) -> list[tuple[Line, str,
     found, waiting = [], 0
     for line in lines:
         texts, tags = [], 0
-        for data, before, hint in line.pieces:
+        for data, before, hint, _ in line.pieces:
             waiting += before
             if hint < 0 or not furniture[hint]:
                 texts.append(data)
@@ -233,13 +272,28 @@ def main_text(html: str | None) -> str:
         return ""
     lengths = np.array([len(text) for _, text, _ in lines])
     chosen = content_lines(lengths, np.array([tags for _, _, tags in lines]))
+    names, outer = parser.names, parser.outer
     votes: Counter[int] = Counter()
     for (line, _, _), length, content in zip(lines, lengths.tolist(), chosen.tolist()):
         if content:
-            votes.update({part: length for part in line.parts})
-    region = _region(parser.names, votes, int(lengths[chosen].sum()))
-    return "\n".join(text for (line, text, _), content in zip(lines, chosen.tolist())
-                     if region is None or content or region in line.parts or any(parser.names[part] in PROSE for part in line.parts))
+            votes[line.block] += length
+    for part in reversed(range(len(names))):  # inner elements have higher numbers
+        if part in votes and outer[part] >= 0:
+            votes[outer[part]] += votes[part]
+    del votes[-1]
+    region = _region(names, votes, int(lengths[chosen].sum()))
+    inside = parser.within(lambda part: part == region)
+    prose = parser.within(lambda part: names[part] in PROSE)
+    listed = parser.within(lambda part: names[part] in ("li", "dd", "dt"))
+
+    def belongs(line: Line, content: bool) -> bool:
+        if content or prose[line.block]:
+            return True
+        if region is None or inside[line.block]:
+            return not line.is_menu()
+        return listed[line.block] and not line.is_linked()
+
+    return "\n".join(text for (line, text, _), content in zip(lines, chosen.tolist()) if belongs(line, content))
 
 
 def _region(names: list[str], votes: Counter[int], total: int) -> int | None:

@@ -6,6 +6,7 @@ import hashlib
 import itertools
 import math
 import random
+import time
 import re
 import zlib
 from collections import Counter
@@ -155,6 +156,26 @@ def test_text_beside_the_main_part_stays():
         assert html_content.main_text(f"<body>{menu}{page}</body>") == expected
 
 
+def test_sidebars_menus_and_lists():
+    article, items = prose(80, 20), [prose(6, 21), prose(7, 22)]
+    paragraphs = "".join(f"<p>{prose(60, seed)}</p>" for seed in (23, 24, 25))
+    listed = "".join(f"<li>{item}</li>" for item in items)
+    menu = "<a href=/>Home</a> <a href=/a>About us</a> <a href=/b>Contact</a>"
+    assert html_content.main_text(f"<body><div><p>{article}</p></div><div class=sidebar>{paragraphs}</div></body>") == article
+    assert html_content.main_text(f"<body><div>{menu}</div><div><p>{article}</p></div><ul>{listed}</ul></body>") == "\n".join([article, *items])
+    assert html_content.main_text(f"<body><div>{menu}</div><p>{article}</p></body>") == article
+
+
+def test_time_grows_with_unclosed_elements():
+    def seconds(count):
+        start = time.process_time()
+        html_content.main_text("<div>some text " * count)
+        return time.process_time() - start
+
+    seconds(1_000)
+    assert seconds(50_000) < 30 * seconds(5_000)
+
+
 def test_secrets_match_their_patterns_and_formats_generalise(texts):
     draw = random.Random(9)
     keys = ["".join(draw.choices("0123456789abcdef", k=40)) for _ in range(80)]  # made up, as all keys here
