@@ -12,6 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farescope.functions import fares as ff
+
 ROUTE = ["source_city_id", "destination_city_id"]
 #: Days between the journeys of comparable fares, at most.
 NEAR_DAYS = 7
@@ -135,6 +137,19 @@ def record_low_fares(fares: DataFrame, lows: DataFrame) -> tuple[DataFrame, Data
     return records.select("fare_id", *ROUTE, "received_at", "Price", "previous_low"), new_lows
 
 
+def request_offers(fares: DataFrame, requests: DataFrame) -> DataFrame:
+    """Every fare that a traveller can still take for the trip they asked for.
+
+    ``fares`` holds fare_id, received_at, Price, the two city ids and journey_date, one row per
+    fare; ``requests`` request_id, requested_at and the same trip. A fare is offered when it
+    arrives after the request and no later than the day of the journey. Fares without a price
+    above zero and trips with a null in them fit nothing.
+    """
+    priced = fares.where((F.col("Price") > 0) & ~F.isnan("Price") & (ff.utc_date("received_at") <= F.col("journey_date")))
+    return (priced.join(requests, [*ROUTE, "journey_date"]).where("received_at > requested_at")
+            .select("request_id", "fare_id", "received_at", "Price"))
+
+
 def carrier_route_price_index(fares: DataFrame, carriers: DataFrame) -> DataFrame:
     """How each carrier's fares compare with those of all carriers on the same routes.
 
