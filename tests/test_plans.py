@@ -22,11 +22,18 @@ def test_summary_reads_only_needed_columns(spark, data_dir):
     plan = _plan(fare_jobs.monthly_spending(spark, data_dir))
     assert "ReadSchema: struct<fare_id:bigint,delivery_id:bigint,received_at:timestamp,Date_of_Journey:string,Price:double>" in plan
     assert "Additional_Info" not in plan
-    # The first-copy rank is limited before the shuffle, and the sum is partial.
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    # Copies are dropped after the one shuffle by fare_id, and the sum is partial.
+    assert "WindowGroupLimit" in plan and "Partial" not in plan
     assert "partial_sum" in plan
 
 
+def test_input_splits_are_not_sorted_whole(spark, data_dir):
+    """Rows are dealt out by fare_id before any sort, and only once."""
+    plan = _plan(fare_jobs.deduped_fares(spark, data_dir))
+    assert plan.count("Exchange") == 1
+    assert "Sort" not in plan.split("Exchange")[1]
+
+
 def test_top_k_is_one_step(spark, data_dir):
     plan = _plan(fare_jobs.top_destinations(spark, data_dir))
     assert "TakeOrderedAndProject" in plan
