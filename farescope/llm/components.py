@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farescope.llm.tables import stored
+from farescope.llm.tables import stored, unbroadcast
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         for _ in range(3):  # a group may join one that moves itself; follow it for eight steps
             moves = stored(moves, "component-moves")
             onward = moves.select(F.col("one").alias("to"), F.col("to").alias("beyond"))
-            moves = moves.join(onward, "to", "left").select("one", F.coalesce("beyond", "to").alias("to"))
+            moves = moves.join(unbroadcast(onward), "to", "left").select("one", F.coalesce("beyond", "to").alias("to"))
         moves = stored(moves, "component-moves")
         groups = stored(_moved(groups, "component", moves), "components")
         links = stored(_moved(_moved(links, "one", moves), "other", moves).where("one != other").distinct(), "links")
@@ -36,4 +36,4 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _moved(table: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """``table`` with the values of ``column`` replaced as ``moves`` (one, to) say."""
     ways = moves.select(F.col("one").alias(column), F.col("to").alias("moved_to"))
-    return table.join(ways, column, "left").withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")
+    return table.join(unbroadcast(ways), column, "left").withColumn(column, F.coalesce("moved_to", column)).drop("moved_to")

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from farescope.llm import words as W
 from farescope.llm.components import connected_components
-from farescope.llm.tables import stored
+from farescope.llm.tables import stored, unbroadcast
 
 SHINGLE_WORDS = 4
 HASH_SEED = 42
@@ -98,21 +98,21 @@ def linked_fingerprints(prints: DataFrame) -> DataFrame:
     """
     filed = prints.select("fingerprint", F.explode(_files(F.col("fingerprint"))).alias("file"))
     shared = filed.groupBy("file").agg(F.min("fingerprint").alias("first"), F.count("*").alias("size")).where("size > 1")
-    members = stored(filed.join(shared.select("file", "first"), "file"), "filed-fingerprints")
+    members = stored(filed.join(unbroadcast(shared.select("file", "first")), "file"), "filed-fingerprints")
     near_first = members.where((F.col("fingerprint") != F.col("first")) & _close("fingerprint", "first"))
     groups = connected_components(near_first.select(F.col("first").alias("one"), F.col("fingerprint").alias("other")))
 
     groups = groups.select(F.col("id").alias("fingerprint"), F.col("component").alias("group"))
-    members = members.join(groups, "fingerprint", "left").select("file", "fingerprint", F.coalesce("group", "fingerprint").alias("group"))
+    members = members.join(unbroadcast(groups), "fingerprint", "left").select("file", "fingerprint", F.coalesce("group", "fingerprint").alias("group"))
     mixed = members.groupBy("file").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    rest = stored(members.join(mixed.select("file"), "file"), "fingerprints-of-mixed-files")
+    rest = stored(members.join(unbroadcast(mixed.select("file")), "file"), "fingerprints-of-mixed-files")
     other = rest.withColumnsRenamed({"fingerprint": "other_fingerprint", "group": "other"})
-    late = rest.join(other, "file").where((F.col("group") < F.col("other")) & _close("fingerprint", "other_fingerprint"))
+    late = rest.join(unbroadcast(other), "file").where((F.col("group") < F.col("other")) & _close("fingerprint", "other_fingerprint"))
     joined = connected_components(late.select(F.col("group").alias("one"), "other"))
 
     alone = joined.select(F.col("id").alias("fingerprint"), F.col("id").alias("group"))
     joined = joined.select(F.col("id").alias("group"), "component")
-    return groups.unionByName(alone).distinct().join(joined, "group", "left").select(
+    return groups.unionByName(alone).distinct().join(unbroadcast(joined), "group", "left").select(
         "fingerprint", F.coalesce("component", "group").alias("group"))
 
 
@@ -128,9 +128,9 @@ def near_duplicate_components(docs: DataFrame) -> DataFrame:
     """
     found = stored(with_fingerprints(docs), "fingerprints")
     prints = stored(found.groupBy("fingerprint").agg(F.min("doc_id").alias("doc_id")), "distinct-fingerprints")
-    placed = prints.join(linked_fingerprints(prints.select("fingerprint")), "fingerprint", "left")
+    placed = prints.join(unbroadcast(linked_fingerprints(prints.select("fingerprint"))), "fingerprint", "left")
     placed = placed.withColumn("group", F.coalesce("group", "fingerprint"))
     smallest = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    components = placed.join(smallest, "group").select("fingerprint", "component_id")
-    return found.join(components, "fingerprint").select(
+    components = placed.join(unbroadcast(smallest), "group").select("fingerprint", "component_id")
+    return found.join(unbroadcast(components), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -20,6 +20,12 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def unbroadcast(table: DataFrame) -> DataFrame:
+    """``table``, marked for joins by a shuffle. A table that grows with the input may be
+    small as compressed files, and yet fill the driver's memory when it is broadcast."""
+    return table.hint("merge")
+
+
 def stored(table: DataFrame, name: str) -> DataFrame:
     """Write ``table`` to a new folder and read it back. What follows depends
     on the written files alone, so a lost executor costs no earlier step."""

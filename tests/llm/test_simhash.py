@@ -70,6 +70,11 @@ def test_long_chains_are_one_component(spark):
     assert len(found) == 304 and found[940] == found[950] and len(set(found.values())) == 3
 
 
+def test_no_table_passes_through_the_driver(spark, texts):
+    found = simhash.near_duplicate_components(texts([(1, "one two"), (2, "One two"), (3, "three")]))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_odd_rows(spark, texts):
     found = simhash.near_duplicate_components(texts([(4, None), (2, ""), (7, "One two"), (7, "one  TWO"), (9, "three"), (None, "four")]))
     rows = sorted(((r.doc_id, r.component_id) for r in found.collect()), key=str)
