@@ -28,7 +28,8 @@ def fare_version_history(deduped: DataFrame, fare_corrections: DataFrame, keep:
     state. Corrections that change nothing start no row; NULL equals NULL and NaN NaN.
     ``keep`` names further columns of the fare to carry along.
 
-    Fares and corrections meet in one shuffle by fare_id, as narrow rows.
+    Fares and corrections meet in one shuffle by fare_id, as narrow rows. Every window has
+    the same order, so a task sorts its rows once.
     """
     action = F.lower(F.trim("action"))
     update = action == "update"
@@ -45,10 +46,11 @@ def fare_version_history(deduped: DataFrame, fare_corrections: DataFrame, keep:
     steps = (arrivals.unionByName(corrections)
              .withColumns({"fare": F.first("fare").over(until_now), "life": F.sum(F.col("is_delete").cast("int")).over(until_now)})
              .where(F.col("fare").isNotNull()))  # others correct a fare that never arrived
-    in_life = Window.partitionBy("fare_id", "life").orderBy(*by_time).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def value(column: str) -> Column:
-        return F.when(~F.col("is_delete"), F.coalesce(F.last(column, ignorenulls=True).over(in_life), F.col("fare")[column]))
+        newest = F.last(F.when(F.col(column).isNotNull(), F.struct("life", column)), ignorenulls=True).over(until_now)
+        in_life = F.when(newest["life"] == F.col("life"), newest[column])
+        return F.when(~F.col("is_delete"), F.coalesce(in_life, F.col("fare")[column]))
 
     states = steps.select("fare_id", *by_time, "fare", F.greatest("at", F.col("fare")["received_at"]).alias("valid_from"),
                           F.struct("is_delete", value("Price").alias("Price"), value("Total_Stops").alias("Total_Stops")).alias("state"))

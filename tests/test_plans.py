@@ -6,7 +6,9 @@ import os
 
 import pytest
 
+from farescope.operators import history
 from farescope.plans import fare_jobs, model_jobs
+from farescope.sources.tables import FARE_CORRECTIONS_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +36,13 @@ def test_input_splits_are_not_sorted_whole(spark, data_dir):
     assert "Sort" not in plan.split("Exchange")[1]
 
 
+def test_version_history_sorts_each_task_once(spark):
+    """A task holds the rows of each of its sorts, so three sorts take three times the memory."""
+    fares = spark.createDataFrame([], "fare_id long, received_at timestamp, Price double, Total_Stops string")
+    plan = _plan(history.fare_version_history(fares, spark.createDataFrame([], FARE_CORRECTIONS_SCHEMA)))
+    assert plan.count("Sort [") == 1
+
+
 def test_top_k_is_one_step(spark, data_dir):
     plan = _plan(fare_jobs.top_destinations(spark, data_dir))
     assert "TakeOrderedAndProject" in plan
