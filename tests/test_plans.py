@@ -43,6 +43,13 @@ def test_version_history_sorts_each_task_once(spark):
     assert plan.count("Sort [") == 1
 
 
+def test_leg_traffic_keeps_no_legs_by_fare(spark, data_dir):
+    """Only the counts of each leg are grouped, not the legs of every fare."""
+    plan = _plan(fare_jobs.route_leg_traffic(spark, data_dir))
+    grouped = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert grouped and not any("fare_id" in line for line in grouped)
+
+
 def test_top_k_is_one_step(spark, data_dir):
     plan = _plan(fare_jobs.top_destinations(spark, data_dir))
     assert "TakeOrderedAndProject" in plan
