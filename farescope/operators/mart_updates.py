@@ -19,6 +19,8 @@ from farescope.operators.mart import MART_COLUMNS, STORED_BY, fare_mart
 
 #: Columns of a fare that the table is made from, besides those that corrections change.
 FARE_COLUMNS = ("Airline", "Date_of_Journey", "Source", "Destination", "Dep_Time", "Arrival_Time", "Duration")
+#: Up to this many fare_ids are sent to all tasks, about 32 MB.
+MOST_SENT = 2_000_000
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -68,18 +70,25 @@ def read_months(spark: SparkSession, runs_dir: str, folders: Iterable[str], sche
     return spark.read.schema(schema).option("basePath", runs_dir).parquet(*paths).select(*schema.names)
 
 
-def fold_month(changes: DataFrame, run: int, counts: list[Row], runs_dir: str) -> None:
-    """Write the journey months that ``run`` changes, with all their fares.
+def folded_months(changes: DataFrame, run: int, counts: list[Row], runs_dir: str) -> DataFrame:
+    """All fares of the journey months that ``run`` changes, as they are after it.
 
     ``counts`` are the rows of `count_changes`, a few for each run. Earlier runs must have
-    been folded in.
+    been folded in. Fares that stay are copied from the files of their month without a
+    shuffle, unless the run replaces more than ``MOST_SENT`` others.
     """
-    spark = changes.sparkSession
     changed = changes.where(F.col("run") == run)
     new = changed.where("row IS NOT NULL").select("row.*", *STORED_BY)
     touched = {(row.journey_year, row.journey_month) for row in counts if row.run == run}
     folders = newest_folders(row for row in counts if row.run < run)
-    old = read_months(spark, runs_dir, (folder for month, folder in folders.items() if month in touched), new.schema)
-    kept = old.join(changed.select("fare_id"), "fare_id", "left_anti")
-    whole = kept.unionByName(new).hint("rebalance", *(F.col(name) for name in STORED_BY))
+    old = read_months(changes.sparkSession, runs_dir, (folder for month, folder in folders.items() if month in touched), new.schema)
+    replaced = changed.where("change <> 'added'").select("fare_id")  # an added fare is not in the table yet
+    if sum(row.n_removed + row.n_changed for row in counts if row.run == run) <= MOST_SENT:
+        replaced = F.broadcast(replaced)
+    return old.join(replaced, "fare_id", "left_anti").unionByName(new.hint("rebalance", *(F.col(name) for name in STORED_BY)))
+
+
+def fold_month(changes: DataFrame, run: int, counts: list[Row], runs_dir: str) -> None:
+    """Write the journey months that ``run`` changes, with all their fares."""
+    whole = folded_months(changes, run, counts, runs_dir)
     whole.write.mode("errorifexists").partitionBy(*STORED_BY).parquet(os.path.join(runs_dir, f"run={run}"))
