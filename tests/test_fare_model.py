@@ -221,3 +221,24 @@ def test_later_sessions_load_the_model_until_the_fares_change(spark, data_root,
     fares.where("fare_id % 2 = 0").write.mode("append").parquet(table)
     model_jobs.saved_model(spark, str(tmp_path))
     assert len(fits) == 1
+
+
+def test_fit_reads_sums_instead_of_a_vector_for_each_fare(spark, data_root):
+    """The regression and the scaler see the same moments as over all fares."""
+    train = model_jobs.model_rows(spark, os.path.join(data_root, "sf0.001")).where("is_train").withColumn("year", F.lit(2019)).persist()
+    model = fm.fit_fare_model(train)
+    assert model.stages[-1].summary.numInstances == len(fm.slot_terms(model)) + 2 < train.count()
+    rows = fm.feature_arrays(model, train).join(train.select("fare_id", "Price"), "fare_id").toPandas()
+    raw, scaled = (np.array(rows[c].tolist()) for c in ("features", "scaled"))
+    scaler = model.stages[-2]
+    assert np.array_equal(scaler.originalMin.toArray(), raw.min(axis=0)) and np.array_equal(scaler.originalMax.toArray(), raw.max(axis=0))
+    labels = [list(values) for values in model.stages[0].labelsArray]
+    low, high, products = fm._feature_products(train, fm.NUMERIC_FEATURES, labels)
+    every = np.column_stack([np.ones(len(raw)), scaled, rows["Price"]])
+    varies = np.r_[True, low < high, True]
+    assert np.allclose(products[np.ix_(varies, varies)], (every.T @ every / len(every))[np.ix_(varies, varies)], rtol=1e-9)
+    points = fm._equal_points(products, low == high)
+    same = np.column_stack([np.ones(len(points)), points])
+    assert np.allclose((same.T @ same / len(same))[np.ix_(varies, varies)], products[np.ix_(varies, varies)], rtol=1e-6, atol=1e-9)
+    assert (points[:, fm.NUMERIC_FEATURES.index("year")] == 0.5).all()
+    train.unpersist()
